@@ -24,9 +24,13 @@ NODE_COLUMNS = ["id", "name", "length", "parent_id", "ord"]
 
 
 def first_rows(chapters: DataFrame) -> DataFrame:
-    """One row per id: the one with the least ``ord`` (later repeats are ignored)."""
+    """One row per id: the one with the least ``ord`` (later repeats are ignored).
+
+    Rows of one id that share an ``ord`` are ordered by their remaining
+    columns, so the pick never depends on partitioning.
+    """
     first = chapters.groupBy("id").agg(
-        F.min_by(F.struct("name", "length", "parent_id", "ord"), "ord").alias("r")
+        F.min(F.struct("ord", "name", "length", "parent_id")).alias("r")
     )
     return first.select(
         "id",
@@ -76,10 +80,11 @@ def lookup(chapters: DataFrame, requested: DataFrame | None = None) -> DataFrame
 
 
 def name_index(linked: DataFrame) -> DataFrame:
-    """Each distinct name with the id of its first node (least ``ord``) and the node count."""
+    """Each distinct name with the id of its first node (least ``ord``, then
+    least id) and the node count (one scalar brought to the driver)."""
     n_nodes = linked.count()
-    return linked.groupBy("name").agg(F.min_by("id", "ord").alias("id")).select(
-        "name", "id", F.lit(n_nodes).cast("long").alias("n_nodes")
+    return linked.groupBy("name").agg(F.min(F.struct("ord", "id")).alias("f")).select(
+        "name", F.col("f.id").alias("id"), F.lit(n_nodes).cast("long").alias("n_nodes")
     )
 
 
@@ -263,6 +268,8 @@ def _sibling_group() -> list[Column]:
 def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFrame:
     """Numbered, indented outline in reading order (roots by ``ord``, then subtrees).
 
+    Siblings are ordered by ``ord``, then id.
+
     ``position`` is computed without a global sort: a node's offset among its
     siblings is one plus the subtree sizes of its earlier siblings, and its
     position is the sum of offsets along its path. ``is_open`` (``id,
@@ -273,8 +280,9 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
     )
     nodes = forest_df.join(sizes, forest_df["id"] == sizes["ancestor_id"]).drop("ancestor_id")
     nodes = nodes.select("*", *_sibling_group()).withColumn("_one", F.lit(1))
-    nodes = running_total(nodes, ["_is_root", "_parent"], "ord", "size", "_upto")
-    nodes = running_total(nodes, ["_is_root", "_parent"], "ord", "_one", "sibling_no")
+    group = ["_is_root", "_parent"]
+    nodes = running_total(nodes, group, ["ord", "id"], "size", "_upto")
+    nodes = running_total(nodes, group, ["ord", "id"], "_one", "sibling_no")
     nodes = nodes.withColumn("_offset", F.col("_upto") - F.col("size") + 1)
     offsets = nodes.select(F.col("id").alias("_aid"), "_offset")
     pos = (

@@ -8,7 +8,8 @@ the path of ``ord`` values (the Spark operator sums sibling offsets).
 _LINKED = """
 first AS (
   SELECT id, name, length, parent_id AS raw_parent, ord FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ord) AS rn FROM chapters) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ord, name, length, parent_id NULLS FIRST) AS rn
+    FROM chapters) WHERE rn = 1
 ),
 linked AS (
   SELECT f.id, f.name, f.length, p.id AS parent_id, f.ord
@@ -17,11 +18,11 @@ linked AS (
 
 _WALK = f"""RECURSIVE {_LINKED},
 walk AS (
-  SELECT id, name, length, parent_id, ord, id AS root_id, 0 AS depth, [id] AS path, [ord] AS ord_path
+  SELECT id, name, length, parent_id, ord, id AS root_id, 0 AS depth, [id] AS path, [{{'o': ord, 'i': id}}] AS ord_path
   FROM linked WHERE parent_id IS NULL
   UNION ALL
   SELECT c.id, c.name, c.length, c.parent_id, c.ord, w.root_id, w.depth + 1,
-         list_append(w.path, c.id), list_append(w.ord_path, c.ord)
+         list_append(w.path, c.id), list_append(w.ord_path, {{'o': c.ord, 'i': c.id}})
   FROM walk w JOIN linked c ON c.parent_id = w.id
 ),
 pairs AS (
@@ -48,8 +49,9 @@ FROM req r LEFT JOIN first f ON f.id = r.id
 
 TREE_IDS_SQL = f"""
 WITH {_LINKED}
-SELECT name, arg_min(id, ord) AS id, CAST((SELECT count(*) FROM linked) AS BIGINT) AS n_nodes
-FROM linked GROUP BY name
+SELECT name, id, CAST((SELECT count(*) FROM linked) AS BIGINT) AS n_nodes
+FROM (SELECT name, id, row_number() OVER (PARTITION BY name ORDER BY ord, id) AS rn FROM linked)
+WHERE rn = 1
 """
 
 TREE_OPEN_ALL_SQL = f"""
@@ -142,7 +144,7 @@ FROM walk a JOIN walk b ON a.parent_id = b.parent_id AND a.id <> b.id
 TREE_CONTENTS_SQL = f"""
 WITH {_WALK},
 numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY ord) AS sibling_no,
+  SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY ord, id) AS sibling_no,
          row_number() OVER (ORDER BY ord_path) AS position
   FROM walk
 )

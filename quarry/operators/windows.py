@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 def running_total(
     df: DataFrame,
     group_cols: list[str],
-    order_col: str,
+    order_cols: list[str],
     value_col: str,
     out_col: str,
     block_bits: int = 16,
 ) -> DataFrame:
     """Add ``out_col``: the inclusive running sum of ``value_col`` within each
-    group, in ascending ``order_col`` (a unique, non-negative bigint).
+    group, ordered by ``order_cols``; the first of them is a non-negative
+    bigint position and the rest break its ties.
 
     A plain window would put a whole group into one task. Here rows are
-    first cut into blocks of ``2**block_bits`` consecutive order values: block
+    first cut into blocks of ``2**block_bits`` consecutive positions: block
     totals are summed with a window over blocks (one row per block), and the
     sum within a block uses a window partitioned by group and block, so no
     task holds more than one block of rows.
     """
-    blk = F.shiftright(F.col(order_col), block_bits)
+    blk = F.shiftright(F.col(order_cols[0]), block_bits)
     blocked = df.withColumn("_blk", blk)
     totals = blocked.groupBy(*group_cols, "_blk").agg(F.sum(value_col).alias("_bt"))
     before = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(
@@ -32,7 +33,7 @@ def running_total(
     offsets = totals.select(
         *group_cols, "_blk", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_boff")
     )
-    upto = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(
+    upto = Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     within = blocked.withColumn("_in", F.sum(value_col).over(upto))

@@ -11,8 +11,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The folder comes from ``spark.checkpoint.dir`` (or a directory already set
-    on the SparkContext). It must be a location every executor can reach, so
-    no local fallback is invented here.
+    on the SparkContext). When neither is set, a ``_checkpoints`` folder under
+    the SQL warehouse directory is used: the warehouse is the session's
+    shared table location, so every executor can reach it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,10 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and writing jobs need a "
-            "shared folder for checkpoints and output tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

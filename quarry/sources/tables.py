@@ -129,8 +129,19 @@ def read_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sales_csv(
     spark: SparkSession, path: str, schema: StructType = SALES_SCHEMA
 ) -> DataFrame:
-    """Read the sales CSV export (header line, comma separated) with a fixed schema."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+    """Read the sales CSV export (header line, comma separated) with a fixed schema.
+
+    Text is kept exactly as written: publishers that differ only by a trailing
+    space are different publishers, so no whitespace is trimmed.
+    """
+    return spark.read.csv(
+        path,
+        header=True,
+        schema=schema,
+        mode="PERMISSIVE",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def stream_table(

@@ -268,31 +268,18 @@ def _sibling_group() -> list[Column]:
 def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFrame:
     """Numbered, indented outline in reading order (roots by ``ord``, then subtrees).
 
-    Siblings are ordered by ``ord``, then id.
-
-    ``position`` is computed without a global sort: a node's offset among its
-    siblings is one plus the subtree sizes of its earlier siblings, and its
-    position is the sum of offsets along its path. ``is_open`` (``id,
-    is_open``) hides nodes under closed nodes and marks closed lines '+'.
+    Siblings are ordered by ``ord``, then id. ``position`` is computed
+    without a global sort: a node's offset among its siblings is one plus the
+    subtree sizes of its earlier siblings, and its position is the sum of
+    offsets along its path. With ``is_open`` (``id, is_open``; missing ids
+    count as open) nodes under a closed node are hidden, closed lines start
+    with '+', and positions count visible lines only. Sibling numbers are
+    those of the full tree.
     """
-    sizes = (
-        _subtree_rows(forest_df).groupBy("ancestor_id").agg(F.count(F.lit(1)).alias("size"))
-    )
-    nodes = forest_df.join(sizes, forest_df["id"] == sizes["ancestor_id"]).drop("ancestor_id")
-    nodes = nodes.select("*", *_sibling_group()).withColumn("_one", F.lit(1))
-    group = ["_is_root", "_parent"]
-    nodes = running_total(nodes, group, ["ord", "id"], "size", "_upto")
-    nodes = running_total(nodes, group, ["ord", "id"], "_one", "sibling_no")
-    nodes = nodes.withColumn("_offset", F.col("_upto") - F.col("size") + 1)
-    offsets = nodes.select(F.col("id").alias("_aid"), "_offset")
-    pos = (
-        forest_df.select("id", F.explode("path").alias("_aid"))
-        .join(offsets, "_aid")
-        .groupBy("id")
-        .agg(F.sum("_offset").cast("long").alias("position"))
-    )
-    out = nodes.join(pos, "id")
     marker = F.lit("-")
+    group = ["_is_root", "_parent"]
+    numbered = forest_df.select("*", *_sibling_group()).withColumn("_one", F.lit(1))
+    numbered = running_total(numbered, group, ["ord", "id"], "_one", "sibling_no").drop("_one")
     if is_open is not None:
         state = is_open.select(F.col("id").alias("_sid"), F.col("is_open").alias("_open"))
         closed_above = (
@@ -301,10 +288,26 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
             .select("id")
             .distinct()
         )
-        out = out.join(closed_above, "id", "left_anti").join(
-            state, out["id"] == state["_sid"], "left"
-        )
+        numbered = numbered.join(closed_above, "id", "left_anti")
+        numbered = numbered.join(state, numbered["id"] == state["_sid"], "left").drop("_sid")
         marker = F.when(F.coalesce(F.col("_open"), F.lit(True)), "-").otherwise("+")
+    # Every ancestor of a visible node is visible, so subtree sizes over the
+    # visible nodes count visible lines only.
+    sizes = (
+        numbered.select(F.explode("path").alias("_aid"))
+        .groupBy("_aid")
+        .agg(F.count(F.lit(1)).alias("size"))
+    )
+    nodes = numbered.join(sizes, numbered["id"] == sizes["_aid"]).drop("_aid")
+    nodes = running_total(nodes, group, ["ord", "id"], "size", "_upto")
+    offsets = nodes.select(F.col("id").alias("_aid"), (F.col("_upto") - F.col("size") + 1).alias("_offset"))
+    pos = (
+        nodes.select("id", F.explode("path").alias("_aid"))
+        .join(offsets, "_aid")
+        .groupBy("id")
+        .agg(F.sum("_offset").cast("long").alias("position"))
+    )
+    out = nodes.join(pos, "id")
     line = F.concat(
         marker,
         F.repeat(F.lit(" "), F.col("depth") * 2 + 1),

@@ -223,3 +223,22 @@ firsts AS (
 SELECT a.file_name, a.id, a.name, a.length, b.id AS parent_id, a.line_no AS ord
 FROM firsts a LEFT JOIN firsts b ON b.file_name = a.file_name AND b.id = a.parent_ref
 """
+
+TREE_CONTENTS_CLOSED_SQL = f"""
+WITH {_WALK},
+targets AS (SELECT id FROM walk WHERE starts_with(name, 'Appendix')),
+closed AS (SELECT DISTINCT p.id FROM pairs p JOIN targets t ON t.id = p.ancestor_id),
+hidden AS (SELECT DISTINCT p.id FROM pairs p JOIN targets t ON t.id = p.ancestor_id WHERE p.distance >= 1),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY ord, id) AS sibling_no FROM walk
+),
+visible AS (
+  SELECT *, row_number() OVER (ORDER BY ord_path) AS position FROM numbered
+  WHERE id NOT IN (SELECT id FROM hidden)
+)
+SELECT id, CAST(position AS BIGINT) AS position, CAST(depth AS INTEGER) AS depth,
+       CAST(sibling_no AS INTEGER) AS sibling_no,
+       CASE WHEN id IN (SELECT id FROM closed) THEN '+' ELSE '-' END
+         || repeat(' ', 1 + 2 * depth) || sibling_no || '. ' || name || ' ( ' || length || ' )' AS line
+FROM visible
+"""

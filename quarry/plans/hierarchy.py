@@ -84,6 +84,12 @@ def tree_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.contents(_forest(spark, data_dir))
 
 
+def tree_contents_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline after closing the target chapters: their subtrees are hidden."""
+    f = _forest(spark, data_dir)
+    return H.contents(f, H.close(f, H.targets_by_name_prefix(f, TARGET_PREFIX)))
+
+
 def tree_close(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _forest(spark, data_dir)
     return H.close(f, H.targets_by_name_prefix(f, TARGET_PREFIX))

@@ -164,7 +164,7 @@ def test_toc_ingest_rules(spark):
 NAMES = [
     "tree_duplicates", "tree_link", "tree_lookup", "tree_ids", "tree_open_all", "tree_cycles",
     "tree_paths", "tree_closure", "tree_ancestors", "tree_descendants", "tree_descendants_as_coded",
-    "tree_total_length", "tree_longest", "tree_shortest", "tree_siblings", "tree_contents",
+    "tree_total_length", "tree_longest", "tree_shortest", "tree_siblings", "tree_contents", "tree_contents_closed",
     "tree_close", "tree_open", "tree_ingest", "tree_rejects",
 ]
 
@@ -182,3 +182,19 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
         pytest.skip("no odd tables next to the scale folders")
     got = rows_of(getattr(plans, name)(spark, odd))
     assert got == duck_rows(odd, getattr(hierarchy_sql, name.upper() + "_SQL"))
+
+
+def test_contents_with_closed_targets(forest):
+    targets = H.targets_by_name_prefix(forest, "Appendix")
+    state = H.close(forest, targets)
+    out = [(r.position, r.line) for r in H.contents(forest, state).orderBy("position").collect()]
+    assert out == [
+        (1, "- 1. Intro ( 5 )"),
+        (2, "+   1. Appendix A ( 3 )"),
+        (3, "-   2. Body ( 7 )"),
+        (4, "-     1. Deep ( 2 )"),
+        (5, "- 2. Later ( 6 )"),
+        (6, "-   1. Forward ( 1 )"),
+        (7, "- 3. Orphan ( 2 )"),
+        (8, "- 4. Case ( 1 )"),
+    ]

@@ -274,40 +274,32 @@ def best_in_season(records: DataFrame, season: int = 2022) -> DataFrame:
     )
 
 
-def team_season_summary(
-    games_df: DataFrame, standings: DataFrame, records: DataFrame
-) -> DataFrame:
-    """One row per team and season seen in any game, regular and playoff side by side."""
-    teams = team_sides(games_df).select("season", "teamCode").distinct()
-    reg = standings.select(
-        "season",
-        "teamCode",
-        F.col("games").alias("regular_games"),
-        F.col("wins").alias("regular_wins"),
-        F.col("points").alias("regular_points"),
+def team_season_summary(games_df: DataFrame, regulation: int = REGULATION_SECONDS) -> DataFrame:
+    """One row per team and season seen in any game, regular and playoff side by side.
+
+    Both records come from one aggregate over the side rows of all games, so
+    games are reduced and shuffled once; measures a team lacks are 0.
+    """
+    sides = team_sides(games_df)
+    regular = F.col("isPlayOffGame") == 0
+    playoff = F.col("isPlayOffGame") == 1
+    pts = points_expr(F.col("goalsScored"), F.col("goalsConceded"), F.col("lastGoalTime"), regulation)
+    agg = sides.groupBy("season", "teamCode").agg(
+        F.count_if(regular).alias("regular_games"),
+        F.count_if(regular & (pts >= 2)).alias("regular_wins"),
+        F.coalesce(F.sum(F.when(regular, pts)), F.lit(0)).cast("long").alias("regular_points"),
+        F.count_if(playoff & (F.col("goalsScored") > F.col("goalsConceded"))).alias("playoff_wins"),
+        F.count_if(playoff & (F.col("goalsScored") < F.col("goalsConceded"))).alias("playoff_losses"),
     )
-    po = records.select(
+    return agg.select(
         "season",
         "teamCode",
-        F.col("games").alias("playoff_games"),
-        F.col("wins").alias("playoff_wins"),
-        F.col("losses").alias("playoff_losses"),
-    )
-    out = teams.join(reg, ["season", "teamCode"], "left").join(
-        po, ["season", "teamCode"], "left"
-    )
-    measures = [
         "regular_games",
         "regular_wins",
         "regular_points",
-        "playoff_games",
+        (F.col("playoff_wins") + F.col("playoff_losses")).alias("playoff_games"),
         "playoff_wins",
         "playoff_losses",
-    ]
-    return out.select(
-        "season",
-        "teamCode",
-        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures],
     )
 
 

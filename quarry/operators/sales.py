@@ -32,10 +32,27 @@ def typed_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def _pushable_year_range(year: Column, lo: int, hi: int) -> Column | None:
+    """A plain string range on ``Year`` that keeps every row whose year is in
+    ``[lo, hi]``, so Parquet statistics can skip row groups.
+
+    With bounds of equal digit count, such years are either written without
+    leading zeros (then string order equals numeric order) or start with
+    '0', which sorts below every bound. Returns None when no such range holds.
+    """
+    if lo <= 0 or len(str(lo)) != len(str(hi)):
+        return None
+    return (year >= F.lit("0")) & (year <= F.lit(str(hi)))
+
+
 def counted_rows(raw: DataFrame, lo: int = 2000, hi: int = 2009) -> DataFrame:
     """Rows whose numeric year lies in ``[lo, hi]``; each occurrence counts."""
     year = year_number(F.col("Year"))
-    return raw.where(year.between(lo, hi)).select(
+    rows = raw
+    coarse = _pushable_year_range(F.col("Year"), lo, hi)
+    if coarse is not None:
+        rows = rows.where(coarse)
+    return rows.where(year.between(lo, hi)).select(
         "Publisher",
         year.alias("Year"),
         F.col("EU_Sales").cast(MONEY).alias("eu"),

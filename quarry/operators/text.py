@@ -18,10 +18,14 @@ from quarry.functions.words import (
 
 
 def text_scan(articles: DataFrame, profiles=DEFAULT_PROFILES) -> DataFrame:
-    """One row per article line with its language; lines of unknown folders are dropped."""
-    return articles.select(
+    """One row per article line with its language; lines of unknown folders are dropped.
+
+    The folder test is a plain ``IN`` so it is pushed into the Parquet scan.
+    """
+    folders = [p.folder for p in profiles]
+    return articles.where(F.col("folder").isin(*folders)).select(
         "line_id", language_of(F.col("folder"), profiles).alias("language"), "text"
-    ).where(F.col("language").isNotNull())
+    )
 
 
 def tokens(

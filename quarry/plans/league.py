@@ -69,10 +69,7 @@ def playoff_best_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _games(spark, data_dir)
-    return league.team_season_summary(
-        g, league.regular_standings(league.game_points(g)), league.playoff_records(g)
-    )
+    return league.team_season_summary(_games(spark, data_dir))
 
 
 def game_goal_audit(spark: SparkSession, data_dir: str) -> DataFrame:

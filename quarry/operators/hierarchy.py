@@ -278,8 +278,7 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
     """
     marker = F.lit("-")
     group = ["_is_root", "_parent"]
-    numbered = forest_df.select("*", *_sibling_group()).withColumn("_one", F.lit(1))
-    numbered = running_total(numbered, group, ["ord", "id"], "_one", "sibling_no").drop("_one")
+    numbered = forest_df.select("*", *_sibling_group())
     if is_open is not None:
         state = is_open.select(F.col("id").alias("_sid"), F.col("is_open").alias("_open"))
         closed_above = (
@@ -299,7 +298,11 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
         .agg(F.count(F.lit(1)).alias("size"))
     )
     nodes = numbered.join(sizes, numbered["id"] == sizes["_aid"]).drop("_aid")
-    nodes = running_total(nodes, group, ["ord", "id"], "size", "_upto")
+    nodes = nodes.withColumn("_one", F.lit(1))
+    # Sibling numbers and offsets come from one blocked running total. Hidden
+    # nodes are gone by now, but a hidden node's siblings are hidden too, so
+    # sibling numbers among visible nodes equal those of the full tree.
+    nodes = running_total(nodes, group, ["ord", "id"], ["_one", "size"], ["sibling_no", "_upto"])
     offsets = nodes.select(F.col("id").alias("_aid"), (F.col("_upto") - F.col("size") + 1).alias("_offset"))
     pos = (
         nodes.select("id", F.explode("path").alias("_aid"))

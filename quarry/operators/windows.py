@@ -10,11 +10,11 @@ def running_total(
     df: DataFrame,
     group_cols: list[str],
     order_cols: list[str],
-    value_col: str,
-    out_col: str,
+    value_cols: list[str],
+    out_cols: list[str],
     block_bits: int = 16,
 ) -> DataFrame:
-    """Add ``out_col``: the inclusive running sum of ``value_col`` within each
+    """Add ``out_cols``: inclusive running sums of ``value_cols`` within each
     group, ordered by ``order_cols``; the first of them is a non-negative
     bigint position and the rest break its ties.
 
@@ -22,23 +22,36 @@ def running_total(
     first cut into blocks of ``2**block_bits`` consecutive positions: block
     totals are summed with a window over blocks (one row per block), and the
     sum within a block uses a window partitioned by group and block, so no
-    task holds more than one block of rows.
+    task holds more than one block of positions.
     """
     blk = F.shiftright(F.col(order_cols[0]), block_bits)
     blocked = df.withColumn("_blk", blk)
-    totals = blocked.groupBy(*group_cols, "_blk").agg(F.sum(value_col).alias("_bt"))
+    totals = blocked.groupBy(*group_cols, "_blk").agg(
+        *[F.sum(v).alias(f"_bt{i}") for i, v in enumerate(value_cols)]
+    )
     before = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *group_cols, "_blk", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_boff")
+        *group_cols,
+        "_blk",
+        *[
+            F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).alias(f"_boff{i}")
+            for i in range(len(value_cols))
+        ],
     )
     upto = Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    within = blocked.withColumn("_in", F.sum(value_col).over(upto))
-    return (
-        within.join(offsets, [*group_cols, "_blk"])
-        .withColumn(out_col, (F.col("_in") + F.col("_boff")).cast("long"))
-        .drop("_blk", "_in", "_boff")
+    within = blocked.select(
+        "*", *[F.sum(v).over(upto).alias(f"_in{i}") for i, v in enumerate(value_cols)]
+    )
+    joined = within.join(offsets, [*group_cols, "_blk"])
+    out = joined.select(
+        *df.columns,
+        *[
+            (F.col(f"_in{i}") + F.col(f"_boff{i}")).cast("long").alias(o)
+            for i, o in enumerate(out_cols)
+        ],
     )
+    return out

@@ -122,7 +122,7 @@ def test_running_total_spans_blocks(spark):
     from quarry.operators.windows import running_total
 
     df = spark.createDataFrame([("g", i * 3, 1) for i in range(50)], "grp string, pos long, v int")
-    out = running_total(df, ["grp"], ["pos"], "v", "total", block_bits=3)
+    out = running_total(df, ["grp"], ["pos"], ["v"], ["total"], block_bits=3)
     got = sorted((r.pos, r.total) for r in out.collect())
     assert got == [(i * 3, i + 1) for i in range(50)]
 

@@ -8,12 +8,15 @@ Ancestor paths are built by pointer doubling: each round joins every
 unfinished node's chain with the chain of the node it points to, so the
 covered path length doubles per round and a forest of depth D needs about
 log2(D) shuffles. Each round is checkpointed to the session's checkpoint
-folder to cut lineage. Chains that revisit a node identify cycles, which are
+folder to cut lineage; settled chains are written once and only open
+chains move on. Chains that revisit a node identify cycles, which are
 reported instead of looping forever.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,34 +97,55 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_paths(linked: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def _partitions_for(spark: SparkSession, rows: int, cells: int, cells_per_task: int = 2_000_000) -> int:
+    """Partitions for a round's output: about ``cells_per_task`` chain ids
+    each (chains at most double per round), never more than the shuffle
+    partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-2 * (cells + rows) // cells_per_task)))
+
+
+def resolve_paths(
+    linked: DataFrame, max_rounds: int = 64, broadcast_cells: int = 2_000_000
+) -> tuple[DataFrame, DataFrame]:
     """Ancestor chains for every node by pointer doubling.
 
     Returns ``(forest, cyclic)``. ``forest`` has the node columns plus
     ``root_id``, ``depth`` and ``path`` (ids from the root down to the node)
     for every node that reaches a root. ``cyclic`` lists the other nodes with
     ``on_cycle``: whether following parents from the node returns to it.
+
+    Nodes whose chain reached a root (or closed a loop) are settled and
+    written once; only open chains are carried to the next round. Each round
+    joins the open chains with the chains of the nodes they point to. When
+    the open chains hold at most ``broadcast_cells`` ids in total (checked
+    each round), they are broadcast, so the late rounds that only extend a
+    few deep chains do not shuffle the settled rows.
     """
-    state = linked.select(
-        "id",
-        F.struct(*NODE_COLUMNS).alias("node"),
-        F.col("parent_id").alias("next"),
-        F.array("id").alias("chain"),
-        F.lit(False).alias("cyclic"),
+    start = _cut(
+        linked.select(
+            "id",
+            F.struct(*NODE_COLUMNS).alias("node"),
+            F.col("parent_id").alias("next"),
+            F.array("id").alias("chain"),
+            F.lit(False).alias("cyclic"),
+        )
     )
-    state = _cut(state)
+    is_open = F.col("next").isNotNull() & ~F.col("cyclic")
+    settled = [start.where(~is_open)]
+    active = start.where(is_open)
     for _ in range(max_rounds):
-        open_rows = state.where(F.col("next").isNotNull() & ~F.col("cyclic"))
-        if open_rows.isEmpty():
+        n_open, cells = active.agg(F.count(F.lit(1)), F.sum(F.size("chain"))).first()
+        if not n_open:
             break
-        settled = state.where(F.col("next").isNull() | F.col("cyclic"))
-        target = state.select(
+        known = reduce(DataFrame.unionByName, [*settled, active]).select(
             F.col("id").alias("_tid"),
             F.col("next").alias("_tnext"),
             F.col("chain").alias("_tchain"),
             F.col("cyclic").alias("_tcyc"),
         )
-        stepped = open_rows.join(target, open_rows["next"] == target["_tid"], "inner")
+        left = F.broadcast(active) if cells <= broadcast_cells else active
+        stepped = left.join(known, left["next"] == known["_tid"], "inner")
         chain = F.concat(F.col("_tchain"), F.col("chain"))
         repeated = F.size(F.array_distinct(chain)) < F.size(chain)
         stepped = stepped.select(
@@ -131,10 +155,15 @@ def resolve_paths(linked: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, D
             chain.alias("chain"),
             (F.col("_tcyc") | repeated).alias("cyclic"),
         )
-        state = _cut(settled.unionByName(stepped))
+        # A broadcast join keeps the partitions of the streamed side (all
+        # chains so far); size the round's output by its checked volume instead.
+        stepped = _cut(stepped.coalesce(_partitions_for(linked.sparkSession, n_open, cells)))
+        settled.append(stepped.where(~is_open))
+        active = stepped.where(is_open)
     else:
-        if not state.where(F.col("next").isNotNull() & ~F.col("cyclic")).isEmpty():
+        if not active.isEmpty():
             raise RuntimeError(f"ancestor paths did not converge in {max_rounds} rounds")
+    state = reduce(DataFrame.unionByName, settled)
     forest = state.where(~F.col("cyclic")).select(
         *[F.col("node")[c].alias(c) for c in NODE_COLUMNS],
         F.col("chain")[0].alias("root_id"),

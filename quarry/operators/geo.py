@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from quarry.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_km_as_coded
-from quarry.session import checkpoint_dir
+from quarry.session import checkpointed
 
 POINT_COLUMNS = ["building_id", "latitude_wgs84", "longitude_wgs84", "postal_code"]
 LAT, LON = "latitude_wgs84", "longitude_wgs84"
@@ -170,14 +170,13 @@ def refine_anchor_cluster(
     Round 1 clusters all located points with ``start_k``; each later round
     clusters the previous anchor cluster with one centre fewer, never below
     two. The radius is measured from the round's k-means centre. Each round's
-    cluster is checkpointed to the shared checkpoint folder so the loop's
+    cluster is checkpointed to the shared checkpoint folder, so the loop's
     lineage stays short and survives lost executors.
 
     Returns the final cluster's points with ``center_lat``, ``center_lon``,
     ``rounds`` and ``k``. Raises if the anchor is missing or the loop does
     not finish within ``max_rounds``.
     """
-    checkpoint_dir(points_df.sparkSession)
     current = located(points_df).select(*POINT_COLUMNS)
     anchor = _anchor_row(current, anchor_id).collect()
     if not anchor:
@@ -193,7 +192,7 @@ def refine_anchor_cluster(
         assigned, _ = kmeans(current, k=k, seed=seed)
         label = assigned.where(is_anchor).select("prediction", "center_lat", "center_lon").first()
         cluster = assigned.where(F.col("prediction") == label["prediction"])
-        cluster = cluster.checkpoint(eager=True)
+        cluster = checkpointed(cluster)
         d = haversine_km(F.col(LAT), F.col(LON), F.col("center_lat"), F.col("center_lon"))
         radius = cluster.agg(F.max(d)).first()[0]
         if radius is not None and radius <= max_km:

@@ -7,8 +7,8 @@ position and orders siblings. Every query answers for all nodes at once.
 Ancestor paths are built by pointer doubling: each round joins every
 unfinished node's chain with the chain of the node it points to, so the
 covered path length doubles per round and a forest of depth D needs about
-log2(D) shuffles. Each round is checkpointed to the session's checkpoint
-folder to cut lineage; settled chains are written once and only open
+log2(D) shuffles. Each round is checkpointed to the session's shared
+checkpoint folder to cut lineage; settled chains are written once and only open
 chains move on. Chains that revisit a node identify cycles, which are
 reported instead of looping forever.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import running_total
-from quarry.session import checkpoint_dir
+from quarry.session import checkpointed
 
 NODE_COLUMNS = ["id", "name", "length", "parent_id", "ord"]
 
@@ -91,18 +91,26 @@ def name_index(linked: DataFrame) -> DataFrame:
     )
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a loop state in the shared checkpoint folder (survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _round_table(df: DataFrame, is_open: Column) -> tuple[DataFrame, int, int]:
+    """Checkpoint one round's chains to the shared checkpoint folder and
+    return them with the number of open chains and the ids they hold.
+
+    The round is computed once (see ``checkpointed``).
+    """
+    table = checkpointed(df)
+    n_open, cells = table.agg(
+        F.count_if(is_open), F.coalesce(F.sum(F.when(is_open, F.size("chain"))), F.lit(0))
+    ).first()
+    return table, int(n_open), int(cells)
 
 
-def _partitions_for(spark: SparkSession, rows: int, cells: int, cells_per_task: int = 2_000_000) -> int:
-    """Partitions for a round's output: about ``cells_per_task`` chain ids
-    each (chains at most double per round), never more than the shuffle
+def _output_partitions(spark: SparkSession, rows: int, cells: int, cells_per_task: int = 1_000_000) -> int:
+    """About ``cells_per_task`` chain ids per partition (chains at most double
+    per round), at least the default parallelism, at most the shuffle
     partitions."""
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-2 * (cells + rows) // cells_per_task)))
+    least = min(most, spark.sparkContext.defaultParallelism)
+    return max(least, min(most, -(-2 * (cells + rows) // cells_per_task)))
 
 
 def resolve_paths(
@@ -118,33 +126,37 @@ def resolve_paths(
     Nodes whose chain reached a root (or closed a loop) are settled and
     written once; only open chains are carried to the next round. Each round
     joins the open chains with the chains of the nodes they point to. When
-    the open chains hold at most ``broadcast_cells`` ids in total (checked
-    each round), they are broadcast, so the late rounds that only extend a
-    few deep chains do not shuffle the settled rows.
+    the open chains hold at most ``broadcast_cells`` ids in total (counted
+    on the previous round's checkpoint), they are broadcast, so the late rounds
+    that only extend a few deep chains do not shuffle the settled rows.
     """
-    start = _cut(
+    spark = linked.sparkSession
+    is_open = F.col("next").isNotNull() & ~F.col("cyclic")
+    start, n_open, cells = _round_table(
         linked.select(
             "id",
             F.struct(*NODE_COLUMNS).alias("node"),
             F.col("parent_id").alias("next"),
             F.array("id").alias("chain"),
             F.lit(False).alias("cyclic"),
-        )
+        ),
+        is_open,
     )
-    is_open = F.col("next").isNotNull() & ~F.col("cyclic")
     settled = [start.where(~is_open)]
     active = start.where(is_open)
-    for _ in range(max_rounds):
-        n_open, cells = active.agg(F.count(F.lit(1)), F.sum(F.size("chain"))).first()
-        if not n_open:
+    for rounds in range(1, max_rounds + 2):
+        if n_open == 0 and active.isEmpty():
             break
+        if rounds > max_rounds:
+            raise RuntimeError(f"ancestor paths did not converge in {max_rounds} rounds")
         known = reduce(DataFrame.unionByName, [*settled, active]).select(
             F.col("id").alias("_tid"),
             F.col("next").alias("_tnext"),
             F.col("chain").alias("_tchain"),
             F.col("cyclic").alias("_tcyc"),
         )
-        left = F.broadcast(active) if cells <= broadcast_cells else active
+        small = cells <= broadcast_cells
+        left = F.broadcast(active) if small else active
         stepped = left.join(known, left["next"] == known["_tid"], "inner")
         chain = F.concat(F.col("_tchain"), F.col("chain"))
         repeated = F.size(F.array_distinct(chain)) < F.size(chain)
@@ -155,15 +167,16 @@ def resolve_paths(
             chain.alias("chain"),
             (F.col("_tcyc") | repeated).alias("cyclic"),
         )
-        # A broadcast join keeps the partitions of the streamed side (all
-        # chains so far); size the round's output by its checked volume instead.
-        stepped = _cut(stepped.coalesce(_partitions_for(linked.sparkSession, n_open, cells)))
+        if small:
+            # A broadcast join keeps the partitions of the streamed side (all
+            # chains so far); the output is small, so narrow it.
+            stepped = stepped.coalesce(_output_partitions(spark, n_open, cells))
+        stepped, n_open, cells = _round_table(stepped, is_open)
         settled.append(stepped.where(~is_open))
         active = stepped.where(is_open)
-    else:
-        if not active.isEmpty():
-            raise RuntimeError(f"ancestor paths did not converge in {max_rounds} rounds")
-    state = reduce(DataFrame.unionByName, settled)
+    # One table for all settled chains, so later plans scan it once instead of
+    # once per round.
+    state = checkpointed(reduce(DataFrame.unionByName, settled))
     forest = state.where(~F.col("cyclic")).select(
         *[F.col("node")[c].alias(c) for c in NODE_COLUMNS],
         F.col("chain")[0].alias("root_id"),
@@ -319,6 +332,8 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
         numbered = numbered.join(closed_above, "id", "left_anti")
         numbered = numbered.join(state, numbered["id"] == state["_sid"], "left").drop("_sid")
         marker = F.when(F.coalesce(F.col("_open"), F.lit(True)), "-").otherwise("+")
+        # The visible nodes feed three branches below; compute them once.
+        numbered = checkpointed(numbered)
     # Every ancestor of a visible node is visible, so subtree sizes over the
     # visible nodes count visible lines only.
     sizes = (
@@ -332,6 +347,8 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
     # nodes are gone by now, but a hidden node's siblings are hidden too, so
     # sibling numbers among visible nodes equal those of the full tree.
     nodes = running_total(nodes, group, ["ord", "id"], ["_one", "size"], ["sibling_no", "_upto"])
+    # Offsets and output lines both read the numbered nodes; compute them once.
+    nodes = checkpointed(nodes)
     offsets = nodes.select(F.col("id").alias("_aid"), (F.col("_upto") - F.col("size") + 1).alias("_offset"))
     pos = (
         nodes.select("id", F.explode("path").alias("_aid"))

@@ -377,8 +377,21 @@ def targets_by_name_prefix(forest_df: DataFrame, prefix: str) -> DataFrame:
     return forest_df.where(F.col("name").startswith(prefix)).select("id")
 
 
-def close(forest_df: DataFrame, targets: DataFrame) -> DataFrame:
-    """All nodes start open; each target and its whole subtree are closed."""
+def _state_or(forest_df: DataFrame, state: DataFrame | None, default: bool) -> DataFrame:
+    if state is None:
+        return forest_df.select("id", F.lit(default).alias("is_open"))
+    given = state.select(F.col("id").alias("_sid"), F.col("is_open").alias("_was"))
+    return forest_df.join(given, forest_df["id"] == given["_sid"], "left").select(
+        "id", F.coalesce(F.col("_was"), F.lit(default)).alias("is_open")
+    )
+
+
+def close(forest_df: DataFrame, targets: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Close each target and its whole subtree.
+
+    Other nodes keep their state from ``state`` (``id, is_open``); without
+    it every node starts open. Closing twice equals closing once.
+    """
     t = targets.select(F.col("id").alias("ancestor_id")).distinct()
     closed = (
         _subtree_rows(forest_df)
@@ -386,13 +399,18 @@ def close(forest_df: DataFrame, targets: DataFrame) -> DataFrame:
         .select(F.col("id").alias("_cid"))
         .distinct()
     )
-    return forest_df.join(closed, forest_df["id"] == closed["_cid"], "left").select(
-        "id", F.col("_cid").isNull().alias("is_open")
+    before = _state_or(forest_df, state, True)
+    return before.join(closed, before["id"] == closed["_cid"], "left").select(
+        "id", (F.col("is_open") & F.col("_cid").isNull()).alias("is_open")
     )
 
 
-def open_nodes(forest_df: DataFrame, targets: DataFrame) -> DataFrame:
-    """All nodes start closed; each target opens, with its direct children that are leaves."""
+def open_nodes(forest_df: DataFrame, targets: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Open each target and those of its direct children that are leaves.
+
+    Other nodes keep their state from ``state``; without it every node
+    starts closed.
+    """
     t = targets.select(F.col("id").alias("_tid")).distinct()
     parents = forest_df.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("_pid")
@@ -402,8 +420,9 @@ def open_nodes(forest_df: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("id").alias("_oid")
     )
     opened = t.select(F.col("_tid").alias("_oid")).unionByName(leaf_children).distinct()
-    return forest_df.join(opened, forest_df["id"] == opened["_oid"], "left").select(
-        "id", F.col("_oid").isNotNull().alias("is_open")
+    before = _state_or(forest_df, state, False)
+    return before.join(opened, before["id"] == opened["_oid"], "left").select(
+        "id", (F.col("is_open") | F.col("_oid").isNotNull()).alias("is_open")
     )
 
 

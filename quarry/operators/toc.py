@@ -33,8 +33,24 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame) -> DataFrame:
-    """Accepted lines as chapter rows: ``file_name, line_no, id, name, length, parent_id``."""
+class BadLineError(ValueError):
+    """Raised by ``ingest(mode="fail")`` for the first line that fails validation."""
+
+
+def ingest(lines: DataFrame, mode: str = "quarantine") -> DataFrame:
+    """Accepted lines as chapter rows: ``file_name, line_no, id, name, length, parent_id``.
+
+    ``mode="quarantine"`` drops rejected lines (``rejects`` lists them);
+    ``mode="fail"`` raises ``BadLineError`` naming the first rejected line (by
+    file name, then line number) if there is one.
+    """
+    if mode not in ("quarantine", "fail"):
+        raise ValueError("mode must be 'quarantine' or 'fail'")
+    if mode == "fail":
+        first = rejects(lines).orderBy("file_name", "line_no").limit(1).collect()
+        if first:
+            bad = first[0]
+            raise BadLineError(f"{bad.file_name}:{bad.line_no}: {bad.reason}: {bad.line!r}")
     p = _parsed(lines).where(F.col("reason").isNull())
     parent = F.get(F.col("fields"), 3)
     return p.select(

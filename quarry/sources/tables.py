@@ -127,21 +127,24 @@ def read_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sales_csv(
-    spark: SparkSession, path: str, schema: StructType = SALES_SCHEMA
+    spark: SparkSession, path: str, schema: StructType | None = SALES_SCHEMA
 ) -> DataFrame:
-    """Read the sales CSV export (header line, comma separated) with a fixed schema.
+    """Read the sales CSV export (header line, comma separated).
 
-    Text is kept exactly as written: publishers that differ only by a trailing
-    space are different publishers, so no whitespace is trimmed.
+    With a schema (the default) nothing is inferred; ``schema=None`` infers
+    types, which costs an extra pass over the files. Text is kept exactly as
+    written: publishers that differ only by a trailing space are different
+    publishers, so no whitespace is trimmed.
     """
-    return spark.read.csv(
-        path,
+    options = dict(
         header=True,
-        schema=schema,
         mode="PERMISSIVE",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    if schema is None:
+        return spark.read.csv(path, inferSchema=True, **options)
+    return spark.read.csv(path, schema=schema, **options)
 
 
 def stream_table(

@@ -105,12 +105,25 @@ def test_contents_outline(forest):
 
 def test_close_and_open(forest):
     targets = H.targets_by_name_prefix(forest, "Appendix")
-    closed = {r.id: r.is_open for r in H.close(forest, targets).collect()}
+    once = H.close(forest, targets)
+    closed = {r.id: r.is_open for r in once.collect()}
     assert closed["b"] is False and closed["e"] is False and closed["a"] is True
-    again = H.close(H.close(forest, targets).where("is_open").join(forest, "id").select(forest.columns), targets)
-    assert {r.id for r in again.collect() if not r.is_open} == set()
+    assert rows_of(H.close(forest, targets, state=once)) == rows_of(once)
     opened = {r.id: r.is_open for r in H.open_nodes(forest, targets).collect()}
     assert opened["b"] is True and opened["e"] is True and opened["a"] is False
+    # opening the targets after closing them reopens them and their leaf children
+    again = {r.id: r.is_open for r in H.open_nodes(forest, targets, state=once).collect()}
+    assert again["b"] is True and again["e"] is True and again["a"] is True
+
+
+def test_ingest_fail_mode_names_first_bad_line(spark):
+    lines = spark.createDataFrame(
+        [(1, "book", 1, "1;Top;1;"), (2, "book", 2, "2;Bad;x;1"), (3, "book", 3, "3;;1;1")],
+        TOC_LINES_SCHEMA,
+    )
+    with pytest.raises(toc.BadLineError, match="book:2"):
+        toc.ingest(lines, mode="fail")
+    assert toc.ingest(lines.where("line_no = 1"), mode="fail").count() == 1
 
 
 def test_siblings(forest):

@@ -67,3 +67,11 @@ def test_csv_source_round_trip(spark, raw, tmp_path):
 def test_matches_reference_sql(spark, sf001, name):
     got = rows_of(getattr(plans, name)(spark, sf001))
     assert got == duck_rows(sf001, getattr(sales_sql, name.upper() + "_SQL"))
+
+
+def test_csv_source_with_inference(spark, raw, tmp_path):
+    path = str(tmp_path / "sales_inferred")
+    raw.coalesce(1).write.csv(path, header=True)
+    back = read_sales_csv(spark, path, schema=None)
+    assert back.columns == raw.columns and back.count() == raw.count()
+    assert dict(back.dtypes)["EU_Sales"] == "double"

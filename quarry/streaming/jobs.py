@@ -20,7 +20,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.operators import league, text
 from quarry.session import scratch_path
 from quarry.sources.tables import SCHEMAS, stream_table
-from quarry.streaming.versions import previous, read_latest, upsert, version_path
+from quarry.streaming.versions import (
+    previous,
+    read_latest,
+    read_partitioned,
+    upsert,
+    version_path,
+    write_partitioned_version,
+)
 
 GAMES_SCHEMA = StructType(
     [f for f in SCHEMAS["shots"].fields if f.name in ("season", "game_id")]
@@ -86,21 +93,21 @@ def games_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Keep ``<out_dir>/games`` equal to the batch games table as shots stream in."""
+    """Keep ``<out_dir>/games`` equal to the batch games table as shots stream in.
+
+    Each micro-batch rewrites only the seasons its changed games belong to.
+    """
     base, checkpoint = _paths(spark, out_dir, "games_stream")
     table = f"{base}/games"
     shots = stream_table(spark, data_dir, "shots", max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = previous(batch.sparkSession, table, batch_id, GAMES_SCHEMA)
-        upsert(prev, batch, GAME_KEY).write.mode("overwrite").parquet(
-            version_path(table, batch_id)
-        )
+        write_partitioned_version(batch, table, batch_id, GAMES_SCHEMA, GAME_KEY, "season")
 
     q = _run(league.games(shots), checkpoint, merge, available_now)
     if not available_now:
         return q
-    return read_latest(spark, table, GAMES_SCHEMA)
+    return read_partitioned(spark, table, GAMES_SCHEMA, "season")
 
 
 def _signed_contributions(games_df: DataFrame, sign: int) -> DataFrame:
@@ -155,15 +162,13 @@ def regular_standings_stream(
         changed_path = version_path(f"{base}/changed_games", batch_id)
         batch.write.mode("overwrite").parquet(changed_path)
         changed = session.read.schema(GAMES_SCHEMA).parquet(changed_path)
-        prev_games = previous(session, games_table, batch_id, GAMES_SCHEMA)
         prev_standings = previous(session, standings_table, batch_id, STANDINGS_SCHEMA)
-        old = prev_games.join(changed.select(*GAME_KEY), GAME_KEY, "left_semi")
+        old = write_partitioned_version(
+            changed, games_table, batch_id, GAMES_SCHEMA, GAME_KEY, "season"
+        )
         revise_standings(prev_standings, old, changed).write.mode("overwrite").parquet(
             version_path(standings_table, batch_id)
         )
-        upsert(prev_games, changed, GAME_KEY).write.mode("overwrite").parquet(
-            version_path(games_table, batch_id)
-        )
 
     q = _run(league.games(shots), checkpoint, merge, available_now)
     if not available_now:

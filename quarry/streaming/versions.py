@@ -5,11 +5,13 @@ Each micro-batch writes a complete new version of its output table into
 If the query restarts and replays a batch, the replay rewrites the same
 version from the same inputs, so nothing is lost or counted twice. Readers
 take the newest complete version (the one with a ``_SUCCESS`` marker).
+Partitioned tables (below) rewrite only the partitions a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v"
@@ -63,3 +65,79 @@ def upsert(prev: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     return prev.join(changed.select(*keys), keys, "left_anti").unionByName(
         changed.select(*prev.columns)
     )
+
+
+# Partitioned versions: a batch rewrites only the partitions (for example the
+# seasons) its changed rows fall in. Version ``v<batch>`` then holds just those
+# partition folders; the current content of a partition is its folder in the
+# newest complete version that has one.
+
+
+def _partition_folders(spark: SparkSession, table: str, before: int | None) -> dict[str, str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(conf)
+    current: dict[str, str] = {}
+    for version in _versions(spark, table):
+        if before is not None and version >= before:
+            break
+        folder = jvm.org.apache.hadoop.fs.Path(version_path(table, version))
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and "=" in name:
+                current[name] = status.getPath().toString()
+    return current
+
+
+def read_partitioned(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_col: str,
+    values: list | None = None,
+    before: int | None = None,
+) -> DataFrame:
+    """Current rows of the given partitions (all when ``values`` is None),
+    from versions older than ``before``; an empty table if there are none."""
+    folders = _partition_folders(spark, table, before)
+    field = schema[partition_col]
+    data_schema = StructType([f for f in schema.fields if f.name != partition_col])
+    wanted = None if values is None else {f"{partition_col}={v}" for v in values}
+    parts = []
+    for name, path in sorted(folders.items()):
+        if wanted is not None and name not in wanted:
+            continue
+        value = name.split("=", 1)[1]
+        part = spark.read.schema(data_schema).parquet(path).withColumn(
+            partition_col, F.lit(value).cast(field.dataType)
+        )
+        parts.append(part.select(*schema.names))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def write_partitioned_version(
+    changed: DataFrame,
+    table: str,
+    batch_id: int,
+    schema: StructType,
+    keys: list[str],
+    partition_col: str,
+) -> DataFrame:
+    """Write version ``batch_id``: the touched partitions with ``changed`` merged in.
+
+    Returns the previous rows of the changed keys (their state before this
+    batch), for jobs that revise totals. Only the distinct partition values
+    of the batch reach the driver.
+    """
+    spark = changed.sparkSession
+    values = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    prev = read_partitioned(spark, table, schema, partition_col, values, before=batch_id)
+    merged = upsert(prev, changed.select(*schema.names), keys)
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(version_path(table, batch_id))
+    return prev.join(changed.select(*keys), keys, "left_semi")

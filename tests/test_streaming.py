@@ -49,3 +49,23 @@ def test_stream_with_restart_equals_batch(spark, sf001, tmp_path, job, table, ba
     assert final == rows_of(batch(spark, sf001))
     # a third run with no new files changes nothing
     assert rows_of(job(spark, source, out_dir=out)) == final
+
+
+def test_partitioned_versions_rewrite_only_touched_seasons(spark, tmp_path):
+    from quarry.streaming.jobs import GAMES_SCHEMA, GAME_KEY
+    from quarry.streaming.versions import read_partitioned, write_partitioned_version
+
+    table = str(tmp_path / "games")
+    g = lambda season, game, hg: (season, game, "AAA", "BBB", 0, hg, 0, 100)
+    first = spark.createDataFrame([g(2020, 1, 1), g(2021, 2, 1), g(2021, 3, 2)], GAMES_SCHEMA)
+    write_partitioned_version(first, table, 0, GAMES_SCHEMA, GAME_KEY, "season")
+    change = spark.createDataFrame([g(2021, 3, 5), g(2021, 4, 0)], GAMES_SCHEMA)
+    old = write_partitioned_version(change, table, 1, GAMES_SCHEMA, GAME_KEY, "season")
+    assert [(r.game_id, r.homeTeamGoals) for r in old.collect()] == [(3, 2)]
+    assert sorted(n for n in os.listdir(os.path.join(table, "v000000000001")) if n.startswith("season=")) == ["season=2021"]
+    now = sorted((r.season, r.game_id, r.homeTeamGoals) for r in read_partitioned(spark, table, GAMES_SCHEMA, "season").collect())
+    assert now == [(2020, 1, 1), (2021, 2, 1), (2021, 3, 5), (2021, 4, 0)]
+    # a replay of batch 1 gives the same table
+    write_partitioned_version(change, table, 1, GAMES_SCHEMA, GAME_KEY, "season")
+    again = sorted((r.season, r.game_id, r.homeTeamGoals) for r in read_partitioned(spark, table, GAMES_SCHEMA, "season").collect())
+    assert again == now

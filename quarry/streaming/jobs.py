@@ -81,6 +81,17 @@ def _run(query_df: DataFrame, checkpoint: str, handler, available_now: bool = Tr
     return query
 
 
+def _stage(batch: DataFrame, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Store a micro-batch's changed rows once and read them back.
+
+    Every later step reads the stored copy, so the stateful aggregation runs
+    once per batch and a replay sees the same rows.
+    """
+    path = version_path(folder, batch_id)
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(schema).parquet(path)
+
+
 def _paths(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
     return base, f"{base}/_checkpoint"
@@ -102,7 +113,8 @@ def games_stream(
     shots = stream_table(spark, data_dir, "shots", max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned_version(batch, table, batch_id, GAMES_SCHEMA, GAME_KEY, "season")
+        changed = _stage(batch, f"{base}/changed_games", batch_id, GAMES_SCHEMA)
+        write_partitioned_version(changed, table, batch_id, GAMES_SCHEMA, GAME_KEY, "season")
 
     q = _run(league.games(shots), checkpoint, merge, available_now)
     if not available_now:
@@ -157,11 +169,7 @@ def regular_standings_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # The changed games are stored first; both merges read that copy, so
-        # the micro-batch is computed once and a replay sees the same rows.
-        changed_path = version_path(f"{base}/changed_games", batch_id)
-        batch.write.mode("overwrite").parquet(changed_path)
-        changed = session.read.schema(GAMES_SCHEMA).parquet(changed_path)
+        changed = _stage(batch, f"{base}/changed_games", batch_id, GAMES_SCHEMA)
         prev_standings = previous(session, standings_table, batch_id, STANDINGS_SCHEMA)
         old = write_partitioned_version(
             changed, games_table, batch_id, GAMES_SCHEMA, GAME_KEY, "season"

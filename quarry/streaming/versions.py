@@ -10,8 +10,9 @@ Partitioned tables (below) rewrite only the partitions a batch touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v"
@@ -99,26 +100,23 @@ def read_partitioned(
     before: int | None = None,
 ) -> DataFrame:
     """Current rows of the given partitions (all when ``values`` is None),
-    from versions older than ``before``; an empty table if there are none."""
+    from versions older than ``before``; an empty table if there are none.
+
+    Folders are read with one scan per version that holds any of them.
+    """
     folders = _partition_folders(spark, table, before)
-    field = schema[partition_col]
-    data_schema = StructType([f for f in schema.fields if f.name != partition_col])
     wanted = None if values is None else {f"{partition_col}={v}" for v in values}
-    parts = []
+    by_version: dict[str, list[str]] = {}
     for name, path in sorted(folders.items()):
-        if wanted is not None and name not in wanted:
-            continue
-        value = name.split("=", 1)[1]
-        part = spark.read.schema(data_schema).parquet(path).withColumn(
-            partition_col, F.lit(value).cast(field.dataType)
-        )
-        parts.append(part.select(*schema.names))
+        if wanted is None or name in wanted:
+            by_version.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    parts = [
+        spark.read.schema(schema).option("basePath", version).parquet(*paths).select(*schema.names)
+        for version, paths in sorted(by_version.items())
+    ]
     if not parts:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_partitioned_version(

@@ -119,8 +119,8 @@ def resolve_paths(
     """Ancestor chains for every node by pointer doubling.
 
     Returns ``(forest, cyclic)``. ``forest`` has the node columns plus
-    ``root_id``, ``depth`` and ``path`` (ids from the root down to the node)
-    for every node that reaches a root. ``cyclic`` lists the other nodes with
+    ``root_id``, ``depth``, ``path`` (ids from the root down to the node) and
+    ``ord_path`` (their ``ord`` values) for every node that reaches a root. ``cyclic`` lists the other nodes with
     ``on_cycle``: whether following parents from the node returns to it.
 
     Nodes whose chain reached a root (or closed a loop) are settled and
@@ -138,6 +138,7 @@ def resolve_paths(
             F.struct(*NODE_COLUMNS).alias("node"),
             F.col("parent_id").alias("next"),
             F.array("id").alias("chain"),
+            F.array("ord").alias("ords"),
             F.lit(False).alias("cyclic"),
         ),
         is_open,
@@ -153,6 +154,7 @@ def resolve_paths(
             F.col("id").alias("_tid"),
             F.col("next").alias("_tnext"),
             F.col("chain").alias("_tchain"),
+            F.col("ords").alias("_tords"),
             F.col("cyclic").alias("_tcyc"),
         )
         small = cells <= broadcast_cells
@@ -165,6 +167,7 @@ def resolve_paths(
             "node",
             F.col("_tnext").alias("next"),
             chain.alias("chain"),
+            F.concat(F.col("_tords"), F.col("ords")).alias("ords"),
             (F.col("_tcyc") | repeated).alias("cyclic"),
         )
         if small:
@@ -182,6 +185,7 @@ def resolve_paths(
         F.col("chain")[0].alias("root_id"),
         (F.size("chain") - 1).alias("depth"),
         F.col("chain").alias("path"),
+        F.col("ords").alias("ord_path"),
     )
     above = F.slice(F.col("chain"), 1, F.size("chain") - 1)
     cyclic = state.where(F.col("cyclic")).select(
@@ -196,6 +200,7 @@ def forest(chapters: DataFrame) -> DataFrame:
 
 
 def paths(forest_df: DataFrame) -> DataFrame:
+    """Depth, root and id path of every node."""
     return forest_df.select("id", "root_id", "depth", "path")
 
 
@@ -307,20 +312,51 @@ def _sibling_group() -> list[Column]:
     ]
 
 
+def preorder_position(nodes: DataFrame) -> DataFrame:
+    """Add ``position``: 1-based place of each node in reading order.
+
+    Reading order sorts by the path of ``(ord, id)`` pairs from the root, so a
+    parent comes before its subtree and siblings follow ``ord`` (then id).
+    The sort is a distributed range sort (keys are unique, so no partition is
+    hot). Rows are then numbered from their index within their sorted
+    partition plus the row counts of earlier partitions; the counts table has
+    one row per partition and is broadcast.
+    """
+    key = F.arrays_zip(F.col("ord_path").alias("o"), F.col("path").alias("i"))
+    ordered = nodes.withColumn("_key", key).orderBy("_key")
+    tagged = checkpointed(
+        ordered.select(
+            "*",
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        ).drop("_key")
+    )
+    counts = tagged.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")
+    )
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "_pid", "_m0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    return (
+        tagged.join(F.broadcast(starts), "_pid")
+        .withColumn("position", (F.col("_mid") - F.col("_m0") + F.col("_before") + 1).cast("long"))
+        .drop("_pid", "_mid", "_m0", "_before")
+    )
+
+
 def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFrame:
     """Numbered, indented outline in reading order (roots by ``ord``, then subtrees).
 
-    Siblings are ordered by ``ord``, then id. ``position`` is computed
-    without a global sort: a node's offset among its siblings is one plus the
-    subtree sizes of its earlier siblings, and its position is the sum of
-    offsets along its path. With ``is_open`` (``id, is_open``; missing ids
-    count as open) nodes under a closed node are hidden, closed lines start
-    with '+', and positions count visible lines only. Sibling numbers are
-    those of the full tree.
+    Siblings are ordered by ``ord``, then id; ``sibling_no`` comes from a
+    blocked running count per parent, ``position`` from ``preorder_position``.
+    With ``is_open`` (``id, is_open``; missing ids count as open) nodes under
+    a closed node are hidden, closed lines start with '+', and positions
+    count visible lines only. A hidden node's siblings are hidden too, so
+    sibling numbers among visible nodes equal those of the full tree.
     """
     marker = F.lit("-")
-    group = ["_is_root", "_parent"]
-    numbered = forest_df.select("*", *_sibling_group())
+    nodes = forest_df.select("*", *_sibling_group())
     if is_open is not None:
         state = is_open.select(F.col("id").alias("_sid"), F.col("is_open").alias("_open"))
         closed_above = (
@@ -329,34 +365,12 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
             .select("id")
             .distinct()
         )
-        numbered = numbered.join(closed_above, "id", "left_anti")
-        numbered = numbered.join(state, numbered["id"] == state["_sid"], "left").drop("_sid")
+        nodes = nodes.join(closed_above, "id", "left_anti")
+        nodes = nodes.join(state, nodes["id"] == state["_sid"], "left").drop("_sid")
         marker = F.when(F.coalesce(F.col("_open"), F.lit(True)), "-").otherwise("+")
-        # The visible nodes feed three branches below; compute them once.
-        numbered = checkpointed(numbered)
-    # Every ancestor of a visible node is visible, so subtree sizes over the
-    # visible nodes count visible lines only.
-    sizes = (
-        numbered.select(F.explode("path").alias("_aid"))
-        .groupBy("_aid")
-        .agg(F.count(F.lit(1)).alias("size"))
-    )
-    nodes = numbered.join(sizes, numbered["id"] == sizes["_aid"]).drop("_aid")
     nodes = nodes.withColumn("_one", F.lit(1))
-    # Sibling numbers and offsets come from one blocked running total. Hidden
-    # nodes are gone by now, but a hidden node's siblings are hidden too, so
-    # sibling numbers among visible nodes equal those of the full tree.
-    nodes = running_total(nodes, group, ["ord", "id"], ["_one", "size"], ["sibling_no", "_upto"])
-    # Offsets and output lines both read the numbered nodes; compute them once.
-    nodes = checkpointed(nodes)
-    offsets = nodes.select(F.col("id").alias("_aid"), (F.col("_upto") - F.col("size") + 1).alias("_offset"))
-    pos = (
-        nodes.select("id", F.explode("path").alias("_aid"))
-        .join(offsets, "_aid")
-        .groupBy("id")
-        .agg(F.sum("_offset").cast("long").alias("position"))
-    )
-    out = nodes.join(pos, "id")
+    nodes = running_total(nodes, ["_is_root", "_parent"], ["ord", "id"], ["_one"], ["sibling_no"])
+    out = preorder_position(nodes)
     line = F.concat(
         marker,
         F.repeat(F.lit(" "), F.col("depth") * 2 + 1),

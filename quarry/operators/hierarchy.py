@@ -91,17 +91,22 @@ def name_index(linked: DataFrame) -> DataFrame:
     )
 
 
-def _round_table(df: DataFrame, is_open: Column) -> tuple[DataFrame, int, int]:
+def _round_table(df: DataFrame, is_open: Column) -> tuple[DataFrame, int, int, int]:
     """Checkpoint one round's chains to the shared checkpoint folder and
-    return them with the number of open chains and the ids they hold.
+    return them with the number of open chains, the ids they hold and an
+    estimate of their size in bytes (ids and ords at 48 bytes per step,
+    names at their UTF-8 length, 64 bytes of row overhead).
 
     The round is computed once (see ``checkpointed``).
     """
     table = checkpointed(df)
-    n_open, cells = table.agg(
-        F.count_if(is_open), F.coalesce(F.sum(F.when(is_open, F.size("chain"))), F.lit(0))
+    size = F.size("chain") * 48 + F.octet_length(F.col("node.name")) + 64
+    n_open, cells, est = table.agg(
+        F.count_if(is_open),
+        F.coalesce(F.sum(F.when(is_open, F.size("chain"))), F.lit(0)),
+        F.coalesce(F.sum(F.when(is_open, size)), F.lit(0)),
     ).first()
-    return table, int(n_open), int(cells)
+    return table, int(n_open), int(cells), int(est)
 
 
 def _output_partitions(spark: SparkSession, rows: int, cells: int, cells_per_task: int = 1_000_000) -> int:
@@ -114,25 +119,26 @@ def _output_partitions(spark: SparkSession, rows: int, cells: int, cells_per_tas
 
 
 def resolve_paths(
-    linked: DataFrame, max_rounds: int = 64, broadcast_cells: int = 2_000_000
+    linked: DataFrame, max_rounds: int = 64, broadcast_bytes: int = 64 << 20
 ) -> tuple[DataFrame, DataFrame]:
     """Ancestor chains for every node by pointer doubling.
 
     Returns ``(forest, cyclic)``. ``forest`` has the node columns plus
-    ``root_id``, ``depth``, ``path`` (ids from the root down to the node) and
-    ``ord_path`` (their ``ord`` values) for every node that reaches a root. ``cyclic`` lists the other nodes with
-    ``on_cycle``: whether following parents from the node returns to it.
+    ``root_id``, ``depth``, ``path`` (ids from the root down to the node)
+    and ``ord_path`` (their ``ord`` values) for every node that reaches a
+    root. ``cyclic`` lists the other nodes with ``on_cycle``: whether
+    following parents from the node returns to it.
 
     Nodes whose chain reached a root (or closed a loop) are settled and
     written once; only open chains are carried to the next round. Each round
     joins the open chains with the chains of the nodes they point to. When
-    the open chains hold at most ``broadcast_cells`` ids in total (counted
-    on the previous round's checkpoint), they are broadcast, so the late rounds
+    the open chains are estimated at most ``broadcast_bytes`` (measured on
+    the previous round's checkpoint), they are broadcast, so the late rounds
     that only extend a few deep chains do not shuffle the settled rows.
     """
     spark = linked.sparkSession
     is_open = F.col("next").isNotNull() & ~F.col("cyclic")
-    start, n_open, cells = _round_table(
+    start, n_open, cells, est = _round_table(
         linked.select(
             "id",
             F.struct(*NODE_COLUMNS).alias("node"),
@@ -157,7 +163,7 @@ def resolve_paths(
             F.col("ords").alias("_tords"),
             F.col("cyclic").alias("_tcyc"),
         )
-        small = cells <= broadcast_cells
+        small = est <= broadcast_bytes
         left = F.broadcast(active) if small else active
         stepped = left.join(known, left["next"] == known["_tid"], "inner")
         chain = F.concat(F.col("_tchain"), F.col("chain"))
@@ -174,7 +180,7 @@ def resolve_paths(
             # A broadcast join keeps the partitions of the streamed side (all
             # chains so far); the output is small, so narrow it.
             stepped = stepped.coalesce(_output_partitions(spark, n_open, cells))
-        stepped, n_open, cells = _round_table(stepped, is_open)
+        stepped, n_open, cells, est = _round_table(stepped, is_open)
         settled.append(stepped.where(~is_open))
         active = stepped.where(is_open)
     # One table for all settled chains, so later plans scan it once instead of

@@ -214,9 +214,9 @@ def test_contents_with_closed_targets(forest):
 
 
 def test_paths_same_with_shuffled_rounds(chapters):
-    # broadcast_cells=0 forces every round through a shuffle join
+    # broadcast_bytes=0 forces every round through a shuffle join
     linked = H.link(chapters)
-    wide, wide_cyc = H.resolve_paths(linked, broadcast_cells=0)
+    wide, wide_cyc = H.resolve_paths(linked, broadcast_bytes=0)
     narrow, narrow_cyc = H.resolve_paths(linked)
     assert rows_of(H.paths(wide)) == rows_of(H.paths(narrow))
     assert rows_of(wide_cyc) == rows_of(narrow_cyc)

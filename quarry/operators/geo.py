@@ -120,16 +120,8 @@ def postal_share(cluster: DataFrame, postal_code: str = "33720") -> DataFrame:
     return agg.where(F.col("total") > 0).select("total", "matching", pct.alias("percent"))
 
 
-def kmeans(
-    points_df: DataFrame, k: int = 7, seed: int = 1, partitions: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Seeded k-means on raw (latitude, longitude) degrees.
-
-    Returns ``(assigned, centres)``: every located point with ``prediction``,
-    ``center_lat`` and ``center_lon``, and the centres table. The input is
-    hash-partitioned and sorted within partitions first so a fit does not
-    depend on how the source files happened to be split.
-    """
+def _fit(points_df: DataFrame, k: int, seed: int, partitions: int | None):
+    """Fit k-means; returns the model, the persisted feature rows and the centres."""
     spark = points_df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
@@ -142,14 +134,32 @@ def kmeans(
     features = features.persist()
     try:
         model = KMeans(k=k, seed=seed, featuresCol="features").fit(features)
-    finally:
+    except Exception:
         features.unpersist()
-    centres = _centres(spark, model)
+        raise
+    return model, features, _centres(spark, model)
+
+
+def _assign(model, features: DataFrame, centres: DataFrame) -> DataFrame:
     assigned = model.transform(features).select(*POINT_COLUMNS, F.col("prediction").cast("int"))
-    assigned = assigned.join(F.broadcast(centres), "prediction").select(
+    return assigned.join(F.broadcast(centres), "prediction").select(
         *POINT_COLUMNS, "prediction", "center_lat", "center_lon"
     )
-    return assigned, centres
+
+
+def kmeans(
+    points_df: DataFrame, k: int = 7, seed: int = 1, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Seeded k-means on raw (latitude, longitude) degrees.
+
+    Returns ``(assigned, centres)``: every located point with ``prediction``,
+    ``center_lat`` and ``center_lon``, and the centres table. The input is
+    hash-partitioned and sorted within partitions first so a fit does not
+    depend on how the source files happened to be split.
+    """
+    model, features, centres = _fit(points_df, k, seed, partitions)
+    features.unpersist()
+    return _assign(model, features, centres), centres
 
 
 def _centres(spark: SparkSession, model) -> DataFrame:
@@ -189,10 +199,14 @@ def refine_anchor_cluster(
     )
     for rounds in range(1, max_rounds + 1):
         k = max(2, start_k - (rounds - 1))
-        assigned, _ = kmeans(current, k=k, seed=seed)
-        label = assigned.where(is_anchor).select("prediction", "center_lat", "center_lon").first()
-        cluster = assigned.where(F.col("prediction") == label["prediction"])
-        cluster = checkpointed(cluster)
+        model, features, centres = _fit(current, k, seed, None)
+        try:
+            # The fitted features stay cached until the round's cluster is stored.
+            assigned = _assign(model, features, centres)
+            label = assigned.where(is_anchor).select("prediction").first()
+            cluster = checkpointed(assigned.where(F.col("prediction") == label["prediction"]))
+        finally:
+            features.unpersist()
         d = haversine_km(F.col(LAT), F.col(LON), F.col("center_lat"), F.col("center_lon"))
         radius = cluster.agg(F.max(d)).first()[0]
         if radius is not None and radius <= max_km:

@@ -101,3 +101,14 @@ def test_approx_distinct_buildings(spark, sf001):
 def test_matches_reference_sql(spark, sf001, name):
     got = rows_of(getattr(plans, name)(spark, sf001))
     assert got == duck_rows(sf001, getattr(geo_sql, name.upper() + "_SQL"))
+
+
+def test_as_coded_variant_nan_and_clamped_haversine(spark):
+    from quarry.functions.geo import haversine_km_as_coded
+
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 240.0), (0.0, 0.0, 0.0, 180.0), (61.0, 23.0, 61.0, 23.01)], "a double, b double, c double, d double")
+    cols = [F.col("a"), F.col("b"), F.col("c"), F.col("d")]
+    rows = df.select(haversine_km(*cols).alias("h"), haversine_km_as_coded(*cols).alias("c")).collect()
+    assert math.isnan(rows[0].c)  # a gap of 240 degrees makes the variant's term negative
+    assert rows[1].h == pytest.approx(math.pi * 6378.1, rel=1e-12)  # antipodes stay finite
+    assert rows[2].c == pytest.approx(rows[2].h, abs=1e-6)  # the variant agrees at city scale

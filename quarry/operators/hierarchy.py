@@ -217,6 +217,17 @@ def closure(forest_df: DataFrame) -> DataFrame:
     ).select("ancestor_id", "id", (F.col("depth") - F.col("pos")).cast("int").alias("distance"))
 
 
+def _with_count(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Add the number of rows sharing ``key``.
+
+    Counted with a partially aggregated ``groupBy`` and joined back, rather
+    than a window, so a key holding a large share of the rows is never
+    buffered by one task (adaptive execution splits it in the join).
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias(out))
+    return df.join(counts, key)
+
+
 def _check_levels(n: int) -> None:
     if not isinstance(n, int) or isinstance(n, bool) or n < 1:
         raise ValueError("the number of levels must be an integer of at least 1")
@@ -259,8 +270,7 @@ def descendants(forest_df: DataFrame, n: int = 2, as_coded: bool = False) -> Dat
         pairs = _near_pairs(forest_df, n).select(
             F.col("ancestor_id").alias("id"), F.col("id").alias("descendant_id"), "distance"
         )
-    w = Window.partitionBy("id")
-    return pairs.withColumn("n", F.count(F.lit(1)).over(w).cast("long"))
+    return _with_count(pairs, "id", "n")
 
 
 def _subtree_rows(forest_df: DataFrame) -> DataFrame:
@@ -300,9 +310,9 @@ def extreme_in_subtree(forest_df: DataFrame, longest: bool = True) -> DataFrame:
 def siblings(forest_df: DataFrame) -> DataFrame:
     """Other children of the same parent, with their ``ord`` and count; roots have none."""
     kids = forest_df.where(F.col("parent_id").isNotNull()).select("id", "parent_id", "ord")
-    kids = kids.withColumn(
-        "n", (F.count(F.lit(1)).over(Window.partitionBy("parent_id")) - 1).cast("long")
-    )
+    kids = _with_count(kids, "parent_id", "_children").withColumn(
+        "n", (F.col("_children") - 1).cast("long")
+    ).drop("_children")
     other = kids.select(
         F.col("parent_id").alias("_p"), F.col("id").alias("sibling_id"), F.col("ord").alias("sibling_ord")
     )

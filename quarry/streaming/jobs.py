@@ -199,8 +199,9 @@ def word_counts_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = _stage(batch, f"{base}/changed_counts", batch_id, WORD_COUNTS_SCHEMA)
         prev = previous(batch.sparkSession, table, batch_id, WORD_COUNTS_SCHEMA)
-        upsert(prev, batch, WORD_KEY).write.mode("overwrite").parquet(
+        upsert(prev, changed, WORD_KEY).write.mode("overwrite").parquet(
             version_path(table, batch_id)
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm import quality as quality_model
 from quarry.llm import simhash
 from quarry.llm import toxicity as toxicity_model
+from quarry.llm.decontamination import find_leaks
 from quarry.llm.mixing import Mix
 
 #: Shingle length and greatest bit distance of near-duplicate documents.
@@ -49,3 +50,8 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     return Mix(table(spark, data_dir, "documents")).taken().withColumnRenamed("_id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain at least four fifths of a benchmark item's five-word shingles."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -9,11 +9,11 @@ from quarry.session import checkpointed
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(at, words, line): place (id, line number), words and hash of each line of at least ``min_words`` words."""
-    cut = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text_col, "\n")).alias("_no", "_line"))
-    words = F.filter(F.split("_line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    rows = cut.select(F.struct(F.col("_id").alias("id"), F.col("_no").alias("line")).alias("at"), words.alias("words"))
-    return rows.where(F.size("words") >= min_words).withColumn("line", F.xxhash64("words"))
+    """(at, text, n, line): place (id, line number), text, words and hash of each line of at least ``min_words`` words."""
+    cut = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text_col, "\n")).alias("_no", "text"))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    rows = cut.select(F.struct(F.col("_id").alias("id"), F.col("_no").alias("line")).alias("at"), "text", (spaces + 1).alias("n"))
+    return rows.where(F.col("n") >= min_words).withColumn("line", F.xxhash64("text"))
 
 
 def _half_keys() -> Column:
@@ -22,13 +22,12 @@ def _half_keys() -> Column:
     An edit leaves the first or the second half of the longer line as it is,
     so a line is filed by its halves and, as the shorter one, by those that a line one word longer would have.
     """
-    n = F.size("words")
+    n = F.col("n")
     keys = []
     for length in (n, n + 1):
-        half = F.floor(length / 2).cast("int")
-        rest = length - half
-        keys.append(F.xxhash64(F.lit("first"), length, F.slice("words", F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), length, F.slice("words", n - rest + 1, rest)))
+        half = F.shiftright(length, 1)
+        keys.append(F.xxhash64(F.lit("first"), length, F.call_function("substring_index", F.col("text"), F.lit(" "), half)))
+        keys.append(F.xxhash64(F.lit("last"), length, F.call_function("substring_index", F.col("text"), F.lit(" "), half - length)))
     return F.array(*keys)
 
 
@@ -78,7 +77,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every line that an earlier line repeats: (id, line, first id, first line, edits).
 
     Lines are what line feeds separate, counted from 0, and are compared as
-    lists of words between ASCII white space. Earlier means a smaller (id, line
+    lists of words, which are what single spaces separate. Earlier means a smaller (id, line
     number), NULL ids first. ``first_*`` name the earliest line that is equal or one word
     edit away (``edits`` 0 or 1), be it kept or not. Lines of fewer than ``min_words``
     words are too short to tell apart by one word and are left alone, so NULL and
@@ -93,7 +92,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = filed.select("line", "first", F.explode("keys").alias("key")).join(shared.select("key"), "key", "left_semi")
     asked = near.select("line", F.col("first").alias("at")).distinct()
     # One text for each different line: the row of its first place.
-    texts = checkpointed(lines.join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"]))
+    found = lines.join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
+    texts = checkpointed(found.select("line", "at", F.split("text", " ").alias("words")))
     entries = _variants(texts)
     pick = {"replaced": "replaced", "shortened": "full", "full": "shortened"}
     earliest = entries.groupBy("key").agg(

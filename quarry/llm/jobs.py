@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,17 @@ from quarry.llm import quality as quality_model
 from quarry.llm import simhash
 from quarry.llm import toxicity as toxicity_model
 from quarry.llm.decontamination import find_leaks
+from quarry.llm.embeddings import near_duplicate_vectors
+from quarry.llm.licenses import find_licenses, known_licenses
+from quarry.llm.lines import repeated_lines
 from quarry.llm.mixing import Mix
+from quarry.llm.privacy import KINDS, find_personal_data
+from quarry.llm.sharding import with_shard
 
 #: Shingle length and greatest bit distance of near-duplicate documents.
 NEAR_COPY = {"shingle_words": 3, "max_distance": 3}
+#: Names of the shards that a corpus is written to.
+SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +64,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain at least four fifths of a benchmark item's five-word shingles."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, up to one word."""
+    return repeated_lines(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences in every document."""
+    return find_licenses(table(spark, data_dir, "documents"), known_licenses(spark))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    return with_shard(table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select("doc_id", "shard")
+
+
+def _is_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind, and where it and the terms that reveal it stand."""
+    found = find_personal_data(table(spark, data_dir, "documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", _is_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined("base"), 256).alias("base_sha256"),
+        joined(F.concat("base", "terms")).alias("spans"),
+    )
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))

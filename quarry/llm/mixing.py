@@ -206,7 +206,7 @@ class Mix:
         Words keep the white space that follows them. A document taken whole keeps its text as it is.
         """
         parts = F.sort_array(F.collect_list(F.struct("first_word", "words")))
-        drawn = self.pieces().groupBy("_row", "turn").agg(parts.alias("_parts"), F.sum("words").alias("_taken"))
+        drawn = self.pieces().groupBy("_row", F.col("turn").alias("_turn")).agg(parts.alias("_parts"), F.sum("words").alias("_taken"))
         words = F.regexp_extract_all(self.text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
         rows = self.docs.withColumn("_row", self._row).join(drawn, "_row")
         some = F.aggregate(

@@ -130,7 +130,7 @@ def train(
     round takes passages spread over each text; later rounds take the one that
     the model so far finds strongest, and keep the ones that misled it in
     texts of class 0. The result depends only on the rows, their order and ``seed``.
-    With no rows, or rows of one class only, the answer is always even odds or that class.
+    Without rows of both classes there is nothing to learn, and every score is low.
     """
     pairs = [(_TOKEN.findall((t or "").lower()), int(c)) for t, c in zip(texts, labels)]
     pairs = [(tokens, c) for tokens, c in pairs if tokens]
@@ -141,7 +141,7 @@ def train(
     )
     if len(set(y)) < 2:
         model.embeddings[:] = 0
-        model.bias[:] = 0 if not len(y) else np.where(np.arange(2) == y[0], 2.0, -2.0)
+        model.bias[:] = 2.0, -2.0
         return model
     ids: dict[str, int] = {}
     docs = [np.fromiter((ids.setdefault(t, len(ids)) for t in tokens), np.int64, len(tokens)) for tokens, _ in pairs]
@@ -160,18 +160,18 @@ def train(
 
 
 def score_texts(texts: Iterable[str | None], bucket_scores: np.ndarray, offset: float, passage: int) -> np.ndarray:
-    """Probability of class 1 for each whole text, from its strongest passage."""
+    """Probability of class 1 for each whole text, from its strongest passage; 0 for texts without words."""
     ids: dict[str, int] = {}
     docs = []
     for text in texts:
         tokens = _TOKEN.findall((text or "").lower())
         docs.append(np.fromiter((ids.setdefault(t, len(ids)) for t in tokens), np.int32, len(tokens)))
     if not ids:
-        return np.full(len(docs), 1 / (1 + np.exp(-offset)))
+        return np.zeros(len(docs))
     flat, starts = subwords(list(ids), len(bucket_scores))
     scores = _means(bucket_scores[flat], starts)
     odds = np.array([strongest(scores[d], passage)[1] for d in docs]) + offset
-    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+    return np.array([len(d) > 0 for d in docs]) / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
 def learn_toxicity(
@@ -189,7 +189,7 @@ def learn_toxicity(
 
 
 def toxicity(text: str | Column, model: SubwordClassifier) -> Column:
-    """Column of scores from 0 to 1 for a text column; NULL and texts without words get the model's offset."""
+    """Column of scores from 0 to 1 for a text column; NULL and texts without words get 0."""
     values, offset, passage = model.bucket_scores(), model.offset(), model.passage
 
     @F.arrow_udf("double")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
 
+_FILTER_BITS = 1 << 26
+
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """(at, text, n, line): place (id, line number), text, words and hash of each line of at least ``min_words`` words."""
@@ -73,6 +75,26 @@ def _variants(lines: DataFrame) -> DataFrame:
     return hashed.select("line", "at", F.inline(all_))
 
 
+def _likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose hash may be in ``wanted``, so that few other texts are shuffled.
+
+    The filter is a bitmap of fixed size, 8 MB at most, in 2048 rows. The fuller it is, the more
+    rows pass; none that is wanted is lost.
+    """
+    spot = F.pmod("line", F.lit(_FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(spot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("_bits")
+    )
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        lines.withColumn("_bucket", F.bitmap_bucket_number(spot))
+        .join(F.broadcast(bits), "_bucket")
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1)
+        .select(*lines.columns)
+    )
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """Every line that an earlier line repeats: (id, line, first id, first line, edits).
 
@@ -84,15 +106,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty texts have no rows. Rows equal in id count as one document's places.
     """
     lines = _lines(docs, id_col, text_col, min_words)
-    places = checkpointed(lines.select("at", "line", _half_keys().alias("keys")))
-    firsts = places.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.min("keys").alias("keys"))
-    filed = checkpointed(firsts).select("line", "first", "n", "keys")
-    shared = filed.select("line", F.explode("keys").alias("key")).groupBy("key")
-    shared = shared.agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    near = filed.select("line", "first", F.explode("keys").alias("key")).join(shared.select("key"), "key", "left_semi")
-    asked = near.select("line", F.col("first").alias("at")).distinct()
+    filed = checkpointed(
+        lines.select("at", "line", _half_keys().alias("keys"))
+        .groupBy("line")
+        .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.min("keys").alias("keys"))
+    )
+    halves = filed.select("line", F.explode("keys").alias("key"))
+    shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
+    near = checkpointed(halves.join(shared.select("key"), "key", "left_semi").select("line").distinct())
+    asked = near.join(filed, "line").select("line", F.col("first").alias("at"))
     # One text for each different line: the row of its first place.
-    found = lines.join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
+    found = _likely(lines, near).join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
     texts = checkpointed(found.select("line", "at", F.split("text", " ").alias("words")))
     entries = _variants(texts)
     pick = {"replaced": "replaced", "shortened": "full", "full": "shortened"}
@@ -119,7 +143,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = filed.join(edited, "line", "left").where("n > 1 or near is not null").select("line", "first", "near")
     source = F.coalesce("near", "first")
     return (
-        places.select("at", "line")
+        lines.select("at", "line")
         .join(known, "line")
         .where(F.col("near").isNotNull() | (F.col("at") != F.col("first")))
         .select(

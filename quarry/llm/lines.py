@@ -75,23 +75,21 @@ def _variants(lines: DataFrame) -> DataFrame:
     return hashed.select("line", "at", F.inline(all_))
 
 
-def _likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``lines`` whose hash may be in ``wanted``, so that few other texts are shuffled.
+def _likely(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` whose hash ``name`` may be in ``wanted``, so that few others are shuffled.
 
     The filter is a bitmap of fixed size, 8 MB at most, in 2048 rows. The fuller it is, the more
     rows pass; none that is wanted is lost.
     """
-    spot = F.pmod("line", F.lit(_FILTER_BITS))
-    bits = wanted.groupBy(F.bitmap_bucket_number(spot).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("_bits")
-    )
-    place = F.bitmap_bit_position(spot)
+    spot = F.pmod(name, F.lit(_FILTER_BITS))
+    place, bucket = F.bitmap_bit_position(spot), F.bitmap_bucket_number(spot)
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return (
-        lines.withColumn("_bucket", F.bitmap_bucket_number(spot))
+        rows.withColumn("_bucket", bucket)
         .join(F.broadcast(bits), "_bucket")
         .where(F.getbit(byte, (place % 8).cast("int")) == 1)
-        .select(*lines.columns)
+        .select(*rows.columns)
     )
 
 
@@ -113,10 +111,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     halves = filed.select("line", F.explode("keys").alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    near = checkpointed(halves.join(shared.select("key"), "key", "left_semi").select("line").distinct())
+    shared = checkpointed(shared.select("key"))
+    near = checkpointed(_likely(halves, shared, "key").join(shared, "key", "left_semi").select("line").distinct())
     asked = near.join(filed, "line").select("line", F.col("first").alias("at"))
     # One text for each different line: the row of its first place.
-    found = _likely(lines, near).join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
+    found = _likely(lines, near, "line").join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
     texts = checkpointed(found.select("line", "at", F.split("text", " ").alias("words")))
     entries = _variants(texts)
     pick = {"replaced": "replaced", "shortened": "full", "full": "shortened"}

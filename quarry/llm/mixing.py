@@ -189,7 +189,8 @@ class Mix:
         begin = F.greatest(F.lit(0), F.col("block") * self._block - start)
         end = F.least(size, (F.col("block") + 1) * self._block - start)
         blocks = cut.select("_source", "block", "_row", begin.alias("first_word"), (end - begin).alias("words"))
-        return self._slots.join(blocks, ["_source", "block"])
+        # Both sides grow with the corpus; their sizes can't be told beforehand, so neither may be broadcast.
+        return self._slots.hint("merge").join(blocks, ["_source", "block"])
 
     def taken(self) -> DataFrame:
         """One row per document: (_id, size, source_size, target, taken), the words that the mix takes of it."""

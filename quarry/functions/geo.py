@@ -18,13 +18,14 @@ def haversine_km(
 ) -> Column:
     """Haversine distance in km between two points given in degrees.
 
-    The haversine term is clamped to [0, 1] so rounding can never produce NaN.
+    The haversine term is clamped to [0, 1] so rounding can never produce NaN;
+    a NaN coordinate does.
     """
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    a = F.when(F.isnan(a), a).otherwise(F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return _half_chord(a, radius_km)
 
 

@@ -33,4 +33,4 @@ def leading_int(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Empty or only space characters."""
-    return text.rlike("^ *$")
+    return F.trim(text) == ""

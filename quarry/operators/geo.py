@@ -223,12 +223,15 @@ def refine_anchor_cluster(
     )
 
 
-def approx_distinct_buildings(buildings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct building ids per non-NULL postal code."""
+def approx_distinct_buildings(buildings: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct building ids per non-NULL postal code.
+
+    The sketch of up to ``2**log_size`` registers counts small groups exactly.
+    """
     return (
         buildings.where(F.col("postal_code").isNotNull())
         .groupBy("postal_code")
-        .agg(F.approx_count_distinct("building_id", rsd).cast("double").alias("n_buildings"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("building_id", log_size)).cast("double").alias("n_buildings"))
     )
 
 

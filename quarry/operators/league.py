@@ -354,3 +354,41 @@ def last_goal_time_quantiles(
         "n_games",
         *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)],
     )
+
+
+def team_shot_report(shots: DataFrame) -> DataFrame:
+    """Shooting and goalkeeping per season, playoff flag and team: one row for each team that took or faced a shot.
+
+    Repeated deliveries of a shot count once. Percentages are NULL where nothing was shot on goal.
+    """
+    once = shots.select(
+        "shotID", "season", "isPlayOffGame", "team", "homeTeamCode", "awayTeamCode", "event"
+    ).dropDuplicates(["shotID"])
+    home = F.col("team") == "HOME"
+    on_goal, goal = F.col("event").isin("SHOT", "GOAL"), F.col("event") == "GOAL"
+    sides = once.where(F.col("team").isin("HOME", "AWAY")).select(
+        "season",
+        "isPlayOffGame",
+        F.coalesce(on_goal, F.lit(False)).alias("on"),
+        F.coalesce(goal, F.lit(False)).alias("goal"),
+        F.inline(
+            F.array(
+                F.struct(F.when(home, F.col("homeTeamCode")).otherwise(F.col("awayTeamCode")).alias("teamCode"), F.lit(True).alias("took")),
+                F.struct(F.when(home, F.col("awayTeamCode")).otherwise(F.col("homeTeamCode")).alias("teamCode"), F.lit(False).alias("took")),
+            )
+        ),
+    )
+    took = F.col("took")
+    totals = sides.groupBy("season", "isPlayOffGame", "teamCode").agg(
+        F.count_if(took).alias("attempts"),
+        F.count_if(took & F.col("on")).alias("on_goal"),
+        F.count_if(took & F.col("goal")).alias("goals"),
+        F.count_if(~took & F.col("on")).alias("on_goal_against"),
+        F.count_if(~took & F.col("goal")).alias("goals_against"),
+    )
+    saved = F.col("on_goal_against") - F.col("goals_against")
+    return totals.select(
+        "*",
+        F.try_divide(F.lit(100.0) * F.col("goals"), F.col("on_goal")).alias("shooting_percent"),
+        F.try_divide(F.lit(100.0) * saved, F.col("on_goal_against")).alias("save_percent"),
+    )

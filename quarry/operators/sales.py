@@ -16,7 +16,7 @@ SALES_COLUMNS = ["NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sale
 
 def year_number(year: Column) -> Column:
     """The release year as an int when written as digits only, else NULL ('N/A')."""
-    return F.when(year.rlike("^[0-9]+$"), year.try_cast("int"))
+    return F.when(year.rlike(r"^[0-9]+\z"), year.try_cast("int"))
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:

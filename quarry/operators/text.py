@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,28 +14,28 @@ from quarry.functions.words import (
 )
 
 
-def text_scan(articles: DataFrame, profiles=DEFAULT_PROFILES) -> DataFrame:
-    """One row per article line with its language; lines of unknown folders are dropped.
-
-    The folder test is a plain ``IN`` so it is pushed into the Parquet scan.
-    """
-    folders = [p.folder for p in profiles]
-    return articles.where(F.col("folder").isin(*folders)).select(
-        "line_id", language_of(F.col("folder"), profiles).alias("language"), "text"
-    )
+def text_scan(articles: DataFrame, profiles=DEFAULT_PROFILES, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """One row per article line: the ``keep`` columns, its language (NULL for unknown folders) and its text."""
+    return articles.select(*keep, language_of(F.col("folder"), profiles).alias("language"), "text")
 
 
 def tokens(
-    articles: DataFrame, profiles=DEFAULT_PROFILES, allow_double_hyphen: bool = True
+    articles: DataFrame,
+    profiles=DEFAULT_PROFILES,
+    allow_double_hyphen: bool = True,
+    keep: tuple[str, ...] = ("line_id",),
 ) -> DataFrame:
-    """Kept words of every line: ``line_id, language, word``, one row per occurrence.
+    """Kept words of every line of a known language: the ``keep`` columns, ``language`` and ``word``, one row per occurrence.
+
+    The folder test is a plain ``IN`` so it is pushed into the Parquet scan.
 
     All languages are handled in a single scan; cleaning runs once per line
     and the split/explode stays inside whole-stage code generation.
     """
-    lines = text_scan(articles, profiles)
+    folders = [p.folder for p in profiles]
+    lines = text_scan(articles.where(F.col("folder").isin(*folders)), profiles, keep)
     pieces = lines.select(
-        "line_id",
+        *keep,
         "language",
         F.explode(
             F.split(cleaned_text(F.col("text"), F.col("language"), profiles), f"[{SEPARATOR_CLASS}]")
@@ -105,52 +102,30 @@ def approx_distinct_words(tokens_df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition, at most ``capacity`` counters per language.
+def approx_top_words(tokens_df: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
+    """Approximate ``k`` most common words per language from a sketch of ``capacity`` counters."""
+    top = tokens_df.groupBy("language").agg(F.expr(f"approx_top_k(word, {int(k)}, {int(capacity)})").alias("top"))
+    w = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("item").asc())
+    return top.select("language", F.inline("top")).select(
+        "language",
+        F.row_number().over(w).cast("int").alias("rank"),
+        F.col("item").alias("word"),
+        F.col("count").cast("long").alias("count_estimate"),
+    )
 
-    Each Arrow batch is counted with ``value_counts`` and folded in; when a
-    summary grows past ``capacity`` the (capacity+1)-th largest counter is
-    subtracted from all counters and non-positive ones dropped. Every count is
-    under-estimated by at most n / (capacity + 1) for a partition of n words.
-    """
-    summaries: dict[str, pd.Series] = {}
-    for pdf in batches:
-        for language, group in pdf.groupby("language", sort=False):
-            counts = group["word"].value_counts()
-            current = summaries.get(language)
-            merged = counts if current is None else current.add(counts, fill_value=0)
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged - cut
-                merged = merged[merged > 0]
-            summaries[language] = merged
-    for language, summary in summaries.items():
-        yield pd.DataFrame(
-            {
-                "language": language,
-                "word": summary.index.astype(str),
-                "count": summary.to_numpy().astype("int64"),
-            }
-        )
 
+def article_keywords(articles: DataFrame, k: int = 5, profiles=DEFAULT_PROFILES) -> DataFrame:
+    """The ``k`` words that best characterise each article: frequent in it, rare in others of its language.
 
-def approx_top_words(tokens_df: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most common words per language in bounded memory.
-
-    Each task keeps a Misra-Gries summary of ``capacity`` counters per
-    language; summaries are merged by summing counters (the error bound adds
-    up to T / (capacity + 1) for T tokens of a language) and the top ``k`` per
-    language are picked with a window limit that Spark applies partially
-    before the shuffle.
+    A word's score is its count in the article times the logarithm of the
+    language's articles over those that have the word.
     """
-    summaries = tokens_df.select("language", "word").mapInPandas(
-        lambda it: _frequent_items(it, capacity),
-        "language string, word string, count long",
-    )
-    merged = summaries.groupBy("language", "word").agg(F.sum("count").alias("count_estimate"))
-    w = Window.partitionBy("language").orderBy(F.col("count_estimate").desc(), F.col("word").asc())
-    return (
-        merged.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("language", "rank", "word", F.col("count_estimate").cast("long"))
-    )
+    article = ["language", "article_id"]
+    counts = tokens(articles, profiles, keep=("article_id",)).groupBy(*article, "word").agg(F.count("*").alias("count"))
+    spread = counts.groupBy("language", "word").agg(F.count("*").alias("d"))
+    total = counts.groupBy("language").agg(F.count_distinct("article_id").alias("n"))
+    scored = counts.join(spread, ["language", "word"]).join(total, "language")
+    scored = scored.withColumn("score", F.round(F.col("count") * F.log(F.col("n") / F.col("d")), 6))
+    w = Window.partitionBy(*article).orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*article, "rank", "word", "count", "score")

@@ -79,3 +79,7 @@ def game_goal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_last_goal_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return league.last_goal_time_quantiles(_games(spark, data_dir))
+
+
+def team_shot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return league.team_shot_report(read_typed(spark, data_dir, "shots"))

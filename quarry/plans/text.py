@@ -62,3 +62,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.approx_top_words(_tokens(spark, data_dir), k=10)
+
+
+def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.article_keywords(read_typed(spark, data_dir, "article_lines"))

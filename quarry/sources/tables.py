@@ -127,20 +127,24 @@ def read_typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sales_csv(
-    spark: SparkSession, path: str, schema: StructType | None = SALES_SCHEMA
+    spark: SparkSession, path: str, schema: StructType | None = SALES_SCHEMA, null_value: str = "\\N"
 ) -> DataFrame:
     """Read the sales CSV export (header line, comma separated).
 
     With a schema (the default) nothing is inferred; ``schema=None`` infers
     types, which costs an extra pass over the files. Text is kept exactly as
     written: publishers that differ only by a trailing space are different
-    publishers, so no whitespace is trimmed.
+    publishers, so no whitespace is trimmed. A quote inside a quoted field is
+    doubled; ``null_value`` stands for NULL, and empty text stays empty. Line breaks inside a field
+    aren't supported, since reading them would keep Spark from splitting files.
     """
     options = dict(
         header=True,
         mode="PERMISSIVE",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        escape='"',
+        nullValue=null_value,
     )
     if schema is None:
         return spark.read.csv(path, inferSchema=True, **options)

@@ -8,10 +8,15 @@ them; each split then adds the line count of the earlier splits of its file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def plain_path(escaped: Column) -> Column:
+    """A path without its percent escapes; a plus sign is a plus sign."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
@@ -40,13 +45,10 @@ def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None)
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
     lines = raw.join(blocks, ["file_path", "block_start"])
-    name = F.col("file_path")
+    name = plain_path(F.col("file_path"))
     if root is not None:
         prefix = root.rstrip("/") + "/"
-        name = F.when(
-            F.col("file_path").contains(prefix),
-            F.substring_index(F.col("file_path"), prefix, -1),
-        ).otherwise(F.col("file_path"))
+        name = F.when(name.contains(prefix), F.substring_index(name, prefix, -1)).otherwise(name)
     return lines.select(
         name.alias("file_name"),
         (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast("long").alias("line_no"),

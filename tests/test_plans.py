@@ -64,12 +64,12 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "In(folder, [en,fi])" in text_plan
 
 
-def test_only_the_sketch_uses_python(spark, sf001):
+def test_the_sketch_stays_native(spark, sf001):
     plan = plan_of(text.approx_top_words(spark, sf001))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "Pandas" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("module, name", [(text, "approx_top_words"), (league, "regular_worst"), (league, "playoff_best")])
+@pytest.mark.parametrize("module, name", [(text, "article_keywords"), (league, "regular_worst"), (league, "playoff_best")])
 def test_top_k_windows_limit_before_the_shuffle(spark, sf001, module, name):
     plan = plan_of(getattr(module, name)(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -76,11 +76,11 @@ def test_approx_top_words_bounds(spark, sf001):
 
 
 def test_sketch_capacity_bound(spark, articles):
-    # With two counters per language the estimates still never exceed the exact counts.
+    # As long as all words fit the sketch, its counts are exact.
     tokens = text.tokens(articles)
     exact = {(r.language, r.word): r["count"] for r in text.word_counts(tokens).collect()}
-    for r in text.approx_top_words(tokens, k=3, capacity=2).collect():
-        assert r.count_estimate <= exact[(r.language, r.word)]
+    for r in text.approx_top_words(tokens, k=3, capacity=1000).collect():
+        assert r.count_estimate == exact[(r.language, r.word)]
 
 
 @pytest.mark.parametrize(

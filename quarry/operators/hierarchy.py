@@ -4,20 +4,21 @@ materials, a category tree).
 Input rows are ``id, name, length, parent_id, ord``; ``ord`` is the input
 position and orders siblings. Every query answers for all nodes at once.
 
-Ancestor paths are built by pointer doubling: each round joins every
-unfinished node's chain with the chain of the node it points to, so the
-covered path length doubles per round and a forest of depth D needs about
-log2(D) shuffles. Each round is checkpointed to the session's shared
-checkpoint folder to cut lineage; settled chains are written once and only open
-chains move on. Chains that revisit a node identify cycles, which are
-reported instead of looping forever.
+Values over ancestors or subtrees (depths, totals, paths) are gathered by
+pointer doubling: every node keeps one pointer, first to its parent, and the
+values gathered on the way to it. Each round adds what the target has gathered
+and moves the pointer to the target's pointer, so a forest of depth D needs
+about log2(D) rounds. Each is checkpointed to the session's shared checkpoint
+folder; nodes that reached a root are written once and only the others move on.
+When a round no longer settles any node, those left are on or under a cycle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import running_total
@@ -91,132 +92,127 @@ def name_index(linked: DataFrame) -> DataFrame:
     )
 
 
-def _round_table(df: DataFrame, is_open: Column) -> tuple[DataFrame, int, int, int]:
-    """Checkpoint one round's chains to the shared checkpoint folder and
-    return them with the number of open chains, the ids they hold and an
-    estimate of their size in bytes (ids and ords at 48 bytes per step,
-    names at their UTF-8 length, 64 bytes of row overhead).
+#: Aggregates that ``gather`` can take over a subtree, each with its form for two values.
+_TWO = {F.sum: lambda a, b: a + b, F.max: F.greatest, F.min: F.least}
+Above = dict[str, tuple[Column, Callable[[Column, Column], Column]]]
+Below = dict[str, tuple[Column, Callable[[Column], Column]]]
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-    The round is computed once (see ``checkpointed``).
-    """
-    table = checkpointed(df)
-    size = F.size("chain") * 48 + F.octet_length(F.col("node.name")) + 64
-    n_open, cells, est = table.agg(
-        F.count_if(is_open),
-        F.coalesce(F.sum(F.when(is_open, F.size("chain"))), F.lit(0)),
-        F.coalesce(F.sum(F.when(is_open, size)), F.lit(0)),
-    ).first()
-    return table, int(n_open), int(cells), int(est)
-
-
-def _output_partitions(spark: SparkSession, rows: int, cells: int, cells_per_task: int = 1_000_000) -> int:
-    """About ``cells_per_task`` chain ids per partition (chains at most double
-    per round), at least the default parallelism, at most the shuffle
-    partitions."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = min(most, spark.sparkContext.defaultParallelism)
-    return max(least, min(most, -(-2 * (cells + rows) // cells_per_task)))
-
-
-def resolve_paths(
-    linked: DataFrame, max_rounds: int = 64, broadcast_bytes: int = 64 << 20
-) -> tuple[DataFrame, DataFrame]:
-    """Ancestor chains for every node by pointer doubling.
-
-    Returns ``(forest, cyclic)``. ``forest`` has the node columns plus
-    ``root_id``, ``depth``, ``path`` (ids from the root down to the node)
-    and ``ord_path`` (their ``ord`` values) for every node that reaches a
-    root. ``cyclic`` lists the other nodes with ``on_cycle``: whether
-    following parents from the node returns to it.
-
-    Nodes whose chain reached a root (or closed a loop) are settled and
-    written once; only open chains are carried to the next round. Each round
-    joins the open chains with the chains of the nodes they point to. When
-    the open chains are estimated at most ``broadcast_bytes`` (measured on
-    the previous round's checkpoint), they are broadcast, so the late rounds
-    that only extend a few deep chains do not shuffle the settled rows.
+
+def _written(df: DataFrame) -> DataFrame:
+    """Checkpoint of ``df`` in at most ``spark.sql.shuffle.partitions`` partitions.
+
+    A broadcast join keeps all partitions of the rounds united before it, which would add up.
     """
-    spark = linked.sparkSession
-    is_open = F.col("next").isNotNull() & ~F.col("cyclic")
-    start, n_open, cells, est = _round_table(
+    return checkpointed(df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _double(linked: DataFrame, above: Above, below: Below) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run the pointer rounds: (id and ``above`` values of nodes that reach a root,
+    shares of ``below`` values by id, and ``id, next`` of the other nodes)."""
+    start = _written(
         linked.select(
             "id",
-            F.struct(*NODE_COLUMNS).alias("node"),
             F.col("parent_id").alias("next"),
-            F.array("id").alias("chain"),
-            F.array("ord").alias("ords"),
-            F.lit(False).alias("cyclic"),
-        ),
-        is_open,
-    )
-    settled = [start.where(~is_open)]
-    active = start.where(is_open)
-    for rounds in range(1, max_rounds + 2):
-        if n_open == 0 and active.isEmpty():
-            break
-        if rounds > max_rounds:
-            raise RuntimeError(f"ancestor paths did not converge in {max_rounds} rounds")
-        known = reduce(DataFrame.unionByName, [*settled, active]).select(
-            F.col("id").alias("_tid"),
-            F.col("next").alias("_tnext"),
-            F.col("chain").alias("_tchain"),
-            F.col("ords").alias("_tords"),
-            F.col("cyclic").alias("_tcyc"),
+            *[value.alias(name) for name, (value, _) in (above | below).items()],
         )
-        small = est <= broadcast_bytes
-        left = F.broadcast(active) if small else active
-        stepped = left.join(known, left["next"] == known["_tid"], "inner")
-        chain = F.concat(F.col("_tchain"), F.col("chain"))
-        repeated = F.size(F.array_distinct(chain)) < F.size(chain)
-        stepped = stepped.select(
+    )
+    settled, active = [start.where("next is null")], start.where("next is not null")
+    shares = [start.select("id", *below)]
+    n_before, n_active = None, active.count()
+    while n_active and n_active != n_before:
+        target = _union([*settled, active]).select(*[F.col(c).alias(f"_{c}") for c in ("id", "next", *above)])
+        stepped = active.join(target, F.col("next") == F.col("_id")).select(
             "id",
-            "node",
-            F.col("_tnext").alias("next"),
-            chain.alias("chain"),
-            F.concat(F.col("_tords"), F.col("ords")).alias("ords"),
-            (F.col("_tcyc") | repeated).alias("cyclic"),
+            F.col("_next").alias("next"),
+            *[both(F.col(f"_{name}"), F.col(name)).alias(name) for name, (_, both) in above.items()],
+            *below,
         )
-        if small:
-            # A broadcast join keeps the partitions of the streamed side (all
-            # chains so far); the output is small, so narrow it.
-            stepped = stepped.coalesce(_output_partitions(spark, n_open, cells))
-        stepped, n_open, cells, est = _round_table(stepped, is_open)
-        settled.append(stepped.where(~is_open))
-        active = stepped.where(is_open)
-    # One table for all settled chains, so later plans scan it once instead of
-    # once per round.
-    state = checkpointed(reduce(DataFrame.unionByName, settled))
-    forest = state.where(~F.col("cyclic")).select(
-        *[F.col("node")[c].alias(c) for c in NODE_COLUMNS],
-        F.col("chain")[0].alias("root_id"),
-        (F.size("chain") - 1).alias("depth"),
-        F.col("chain").alias("path"),
-        F.col("ords").alias("ord_path"),
-    )
-    above = F.slice(F.col("chain"), 1, F.size("chain") - 1)
-    cyclic = state.where(F.col("cyclic")).select(
-        "id", F.array_contains(above, F.col("id")).alias("on_cycle")
-    )
-    return forest, cyclic
+        if below:
+            shares.append(active.select(F.col("next").alias("id"), *below))
+            given = active.groupBy(F.col("next").alias("_to")).agg(
+                *[total(name).alias(f"_{name}") for name, (_, total) in below.items()]
+            )
+            stepped = stepped.join(given, F.col("id") == F.col("_to"), "left").select(
+                "id",
+                "next",
+                *above,
+                *[
+                    F.coalesce(_TWO[total](F.col(name), F.col(f"_{name}")), name, f"_{name}").alias(name)
+                    for name, (_, total) in below.items()
+                ],
+            )
+        stepped = _written(stepped)
+        settled.append(stepped.where("next is null"))
+        active = stepped.where("next is not null")
+        n_before, n_active = n_active, active.count()
+    return _union(settled).select("id", *above), _union(shares), active.select("id", "next")
+
+
+def gather(linked: DataFrame, above: Above | None = None, below: Below | None = None) -> DataFrame:
+    """``id`` of every node that reaches a root, with values gathered over the tree.
+
+    ``above`` names values combined over the node and all its ancestors, as
+    ``(own value, combine(upper, own))`` with an associative ``combine``.
+    ``below`` names values aggregated over the node and all its descendants,
+    as ``(own value, F.sum, F.max or F.min)``.
+    """
+    above, below = above or {}, below or {}
+    reached, shares, _ = _double(linked, above, below)
+    if not below:
+        return _written(reached)  # one scan for later plans instead of one for each round
+    totals = shares.groupBy("id").agg(*[total(name).alias(name) for name, (_, total) in below.items()])
+    return _written(reached.join(totals, "id"))
+
+
+def _steps() -> tuple[Column, Callable[[Column, Column], Column]]:
+    """Number of steps to the root, as a value ``above``."""
+    return F.when(F.col("parent_id").isNull(), 0).otherwise(1), lambda upper, own: upper + own
 
 
 def forest(chapters: DataFrame) -> DataFrame:
-    """Linked nodes that reach a root, with ``root_id``, ``depth`` and ``path``."""
-    return resolve_paths(link(chapters))[0]
+    """Linked nodes that reach a root; nodes on or under a cycle are left out."""
+    linked = link(chapters)
+    return _written(linked.join(_double(linked, {}, {})[2], "id", "left_anti"))
 
 
-def paths(forest_df: DataFrame) -> DataFrame:
-    """Depth, root and id path of every node."""
-    return forest_df.select("id", "root_id", "depth", "path")
+def cycles(linked: DataFrame) -> DataFrame:
+    """Nodes that never reach a root, with ``on_cycle``: whether following parents returns to them.
+
+    Pointers are doubled until no node stops being pointed at; then exactly
+    the nodes on cycles still are.
+    """
+    looped = _double(linked, {}, {})[2]
+    n_before, n_targets = looped.count(), looped.select("next").distinct().count()
+    while n_targets != n_before:
+        target = looped.select(F.col("id").alias("_id"), F.col("next").alias("_next"))
+        looped = _written(
+            looped.join(target, F.col("next") == F.col("_id")).select("id", F.col("_next").alias("next"))
+        )
+        n_before, n_targets = n_targets, looped.select("next").distinct().count()
+    on = looped.select(F.col("next").alias("_on")).distinct()
+    return looped.join(on, F.col("id") == F.col("_on"), "left").select("id", F.col("_on").isNotNull().alias("on_cycle"))
 
 
-def closure(forest_df: DataFrame) -> DataFrame:
+def paths(linked: DataFrame) -> DataFrame:
+    """Depth, root and id path of every node that reaches a root."""
+    found = gather(linked, above={"path": (F.array("id"), lambda upper, own: F.concat(upper, own))})
+    return found.select("id", F.col("path")[0].alias("root_id"), (F.size("path") - 1).alias("depth"), "path")
+
+
+def closure(paths_df: DataFrame) -> DataFrame:
     """Ancestor-descendant pairs with their distance, each node paired with itself."""
-    return forest_df.select(
+    return paths_df.select(
         "id", "depth", F.posexplode("path").alias("pos", "ancestor_id")
     ).select("ancestor_id", "id", (F.col("depth") - F.col("pos")).cast("int").alias("distance"))
 
 
+def _only(df: DataFrame, requested: DataFrame | None) -> DataFrame:
+    """Rows of the requested ids (default: all)."""
+    return df if requested is None else df.join(requested.select("id"), "id", "left_semi")
+
+
 def _with_count(df: DataFrame, key: str, out: str) -> DataFrame:
     """Add the number of rows sharing ``key``.
 
@@ -228,167 +224,164 @@ def _with_count(df: DataFrame, key: str, out: str) -> DataFrame:
     return df.join(counts, key)
 
 
-def _check_levels(n: int) -> None:
+def _near(
+    nodes: DataFrame, source: str, target: str, other: str, n: int, requested: DataFrame | None
+) -> DataFrame:
+    """``id``, ``other``, ``distance`` and count ``n`` of what 1 to ``n`` steps from ``source`` to ``target`` reach."""
     if not isinstance(n, int) or isinstance(n, bool) or n < 1:
         raise ValueError("the number of levels must be an integer of at least 1")
+    steps = nodes.where("parent_id is not null").select(F.col(source).alias("_from"), F.col(target).alias("_to"))
+    level = _only(steps.select(F.col("_from").alias("id"), F.col("_to").alias(other)), requested)
+    levels = [level]
+    for _ in range(n - 1):
+        level = level.join(steps, F.col(other) == F.col("_from")).select("id", F.col("_to").alias(other))
+        levels.append(level)
+    pairs = _union([df.withColumn("distance", F.lit(i)) for i, df in enumerate(levels, 1)])
+    return _with_count(pairs, "id", "n")
 
 
-def _near_pairs(forest_df: DataFrame, n: int) -> DataFrame:
-    """Pairs (ancestor, node) at distance 1..n, emitted from the node's path slice."""
-    take = F.least(F.col("depth"), F.lit(n))
-    near = F.slice(F.col("path"), F.greatest(F.col("depth") - F.lit(n) + 1, F.lit(1)), take)
-    return forest_df.where(F.col("depth") >= 1).select(
-        "id", take.alias("n"), F.posexplode(near).alias("pos", "ancestor_id")
-    ).select("id", "ancestor_id", (F.col("n") - F.col("pos")).cast("int").alias("distance"), "n")
+def ancestors(forest_df: DataFrame, n: int = 3, requested: DataFrame | None = None) -> DataFrame:
+    """The nearest ``n`` ancestors of every node (or of the requested ids); roots have none."""
+    return _near(forest_df, "id", "parent_id", "ancestor_id", n, requested)
 
 
-def ancestors(forest_df: DataFrame, n: int = 3) -> DataFrame:
-    """The nearest ``n`` ancestors of every node; roots have none."""
-    _check_levels(n)
-    return _near_pairs(forest_df, n).select(
-        "id", "ancestor_id", "distance", F.col("n").cast("long").alias("n")
-    )
+def top_levels(linked: DataFrame, n: int) -> DataFrame:
+    """Nodes at most ``n`` steps below a root."""
+    levels = [linked.where("parent_id is null")]
+    for _ in range(n):
+        upper = levels[-1].select(F.col("id").alias("_upper"))
+        levels.append(linked.join(upper, F.col("parent_id") == F.col("_upper"), "left_semi"))
+    return _union(levels)
 
 
-def descendants(forest_df: DataFrame, n: int = 2, as_coded: bool = False) -> DataFrame:
-    """Descendants within ``n`` levels of every node, with their count.
+def descendants(
+    forest_df: DataFrame, n: int = 2, as_coded: bool = False, requested: DataFrame | None = None
+) -> DataFrame:
+    """Descendants within ``n`` levels of every node (or of the requested ids), with their count.
 
     ``as_coded=True`` reproduces the original filter: descendants whose own
     depth from the root is at most ``n``, at any distance below the node.
+    This form also takes linked nodes with cycles, which it never meets.
     """
-    _check_levels(n)
-    if as_coded:
-        shallow = forest_df.where(F.col("depth").between(1, n))
-        pairs = shallow.select(
-            F.col("id").alias("descendant_id"),
-            "depth",
-            F.posexplode(F.slice("path", 1, F.col("depth"))).alias("pos", "id"),
-        ).select(
-            "id", "descendant_id", (F.col("depth") - F.col("pos")).cast("int").alias("distance")
-        )
-    else:
-        pairs = _near_pairs(forest_df, n).select(
-            F.col("ancestor_id").alias("id"), F.col("id").alias("descendant_id"), "distance"
-        )
-    return _with_count(pairs, "id", "n")
-
-
-def _subtree_rows(forest_df: DataFrame) -> DataFrame:
-    """Every node once per node on its path (itself included), as ``ancestor_id``."""
-    return forest_df.select(
-        "id", "length", F.explode("path").alias("ancestor_id")
-    )
+    nodes = top_levels(forest_df, n) if as_coded else forest_df
+    return _near(nodes, "parent_id", "id", "descendant_id", n, requested)
 
 
-def total_length(forest_df: DataFrame) -> DataFrame:
-    """Sum of lengths over each node and all its descendants (partial sums per task)."""
-    return (
-        _subtree_rows(forest_df)
-        .groupBy("ancestor_id")
-        .agg(F.sum("length").cast("long").alias("total_length"))
-        .select(F.col("ancestor_id").alias("id"), "total_length")
-    )
+def total_length(linked: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """Sum of lengths over each node (or requested id) and all its descendants."""
+    found = gather(linked, below={"total_length": (F.col("length").cast("long"), F.sum)})
+    return _only(found, requested)
 
 
-def extreme_in_subtree(forest_df: DataFrame, longest: bool = True) -> DataFrame:
-    """Longest (ties: greatest id) or shortest (ties: smallest id) node of each subtree."""
-    pick = F.max if longest else F.min
+def extreme_in_subtree(linked: DataFrame, longest: bool = True, requested: DataFrame | None = None) -> DataFrame:
+    """Longest (ties: greatest id) or shortest (ties: smallest id) node below each node or
+    requested id, itself included."""
     name = "longest_id" if longest else "shortest_id"
-    best = (
-        _subtree_rows(forest_df)
-        .groupBy("ancestor_id")
-        .agg(pick(F.struct("length", "id")).alias("b"))
-    )
-    return best.select(
-        F.col("ancestor_id").alias("id"),
-        F.col("b.id").alias(name),
-        F.col("b.length").alias("length"),
-        (F.col("b.id") == F.col("ancestor_id")).alias("is_self"),
+    best = gather(linked, below={"best": (F.struct("length", "id"), F.max if longest else F.min)})
+    return _only(best, requested).select(
+        "id",
+        F.col("best.id").alias(name),
+        F.col("best.length").alias("length"),
+        (F.col("best.id") == F.col("id")).alias("is_self"),
     )
 
 
-def siblings(forest_df: DataFrame) -> DataFrame:
+def siblings(forest_df: DataFrame, requested: DataFrame | None = None) -> DataFrame:
     """Other children of the same parent, with their ``ord`` and count; roots have none."""
     kids = forest_df.where(F.col("parent_id").isNotNull()).select("id", "parent_id", "ord")
-    kids = _with_count(kids, "parent_id", "_children").withColumn(
-        "n", (F.col("_children") - 1).cast("long")
-    ).drop("_children")
+    counts = kids.groupBy(F.col("parent_id").alias("_p")).agg((F.count(F.lit(1)) - 1).alias("n"))
+    asked = _only(kids.select("id", "parent_id"), requested).join(counts, F.col("parent_id") == F.col("_p"))
     other = kids.select(
-        F.col("parent_id").alias("_p"), F.col("id").alias("sibling_id"), F.col("ord").alias("sibling_ord")
+        F.col("parent_id").alias("_q"), F.col("id").alias("sibling_id"), F.col("ord").alias("sibling_ord")
     )
-    return kids.join(other, (kids["parent_id"] == other["_p"]) & (kids["id"] != other["sibling_id"])).select(
+    return asked.join(other, (F.col("parent_id") == F.col("_q")) & (F.col("id") != F.col("sibling_id"))).select(
         "id", "sibling_id", "sibling_ord", "n"
     )
 
 
-def _sibling_group() -> list[Column]:
-    return [
-        F.col("parent_id").isNull().alias("_is_root"),
-        F.coalesce(F.col("parent_id"), F.lit("")).alias("_parent"),
-    ]
-
+def node_report(linked: DataFrame, requested: DataFrame) -> DataFrame:
+    """Place, relatives, total length and extremes of each distinct requested id.
 
-def preorder_position(nodes: DataFrame) -> DataFrame:
-    """Add ``position``: 1-based place of each node in reading order.
-
-    Reading order sorts by the path of ``(ord, id)`` pairs from the root, so a
-    parent comes before its subtree and siblings follow ``ord`` (then id).
-    The sort is a distributed range sort (keys are unique, so no partition is
-    hot). Rows are then numbered from their index within their sorted
-    partition plus the row counts of earlier partitions; the counts table has
-    one row per partition and is broadcast.
+    Ids that are no node, or on or under a cycle, have ``found`` false and
+    NULL in all other columns.
     """
-    key = F.arrays_zip(F.col("ord_path").alias("o"), F.col("path").alias("i"))
-    ordered = nodes.withColumn("_key", key).orderBy("_key")
-    tagged = checkpointed(
-        ordered.select(
-            "*",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        ).drop("_key")
-    )
-    counts = tagged.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")
-    )
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        "_pid", "_m0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    by_length = F.struct("length", "id")
+    facts = gather(
+        linked,
+        above={"depth": _steps()},
+        below={
+            "n_nodes": (F.lit(1).cast("long"), F.sum),
+            "total_length": (F.col("length").cast("long"), F.sum),
+            "longest": (by_length, F.max),
+            "shortest": (by_length, F.min),
+        },
     )
-    return (
-        tagged.join(F.broadcast(starts), "_pid")
-        .withColumn("position", (F.col("_mid") - F.col("_m0") + F.col("_before") + 1).cast("long"))
-        .drop("_pid", "_mid", "_m0", "_before")
+    children = linked.groupBy(F.col("parent_id").alias("_p")).agg((F.count(F.lit(1)) - 1).alias("_others"))
+    asked = requested.select("id").distinct()
+    nodes = _only(linked.select("id", "parent_id"), asked).join(facts, "id")
+    nodes = nodes.join(children.where("_p is not null"), F.col("parent_id") == F.col("_p"), "left")
+    return asked.join(nodes.withColumn("_found", F.lit(True)), "id", "left").select(
+        "id",
+        F.coalesce("_found", F.lit(False)).alias("found"),
+        "parent_id",
+        "depth",
+        F.when(F.col("_found"), F.coalesce("_others", F.lit(0))).alias("n_siblings"),
+        (F.col("n_nodes") - 1).alias("n_descendants"),
+        "total_length",
+        F.col("longest.id").alias("longest_id"),
+        F.col("shortest.id").alias("shortest_id"),
     )
 
 
-def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFrame:
+def contents(linked: DataFrame, is_open: DataFrame | None = None, per: list[str] | None = None) -> DataFrame:
     """Numbered, indented outline in reading order (roots by ``ord``, then subtrees).
 
-    Siblings are ordered by ``ord``, then id; ``sibling_no`` comes from a
-    blocked running count per parent, ``position`` from ``preorder_position``.
-    With ``is_open`` (``id, is_open``; missing ids count as open) nodes under
-    a closed node are hidden, closed lines start with '+', and positions
-    count visible lines only. A hidden node's siblings are hidden too, so
-    sibling numbers among visible nodes equal those of the full tree.
+    Siblings are ordered by ``ord``, then id. With ``is_open`` (``id,
+    is_open``; missing ids count as open) nodes under a closed node are
+    hidden, closed lines start with '+', and positions count visible lines
+    only. ``per`` names columns that separate outlines (one for each file,
+    say); they are returned too.
+
+    A node stands 1 line below its parent plus the lines of its earlier
+    siblings' subtrees, so its position is the sum of these steps from the
+    root. No task needs a whole tree, or all children of one parent.
     """
-    marker = F.lit("-")
-    nodes = forest_df.select("*", *_sibling_group())
+    per = per or []
+    nodes = linked.withColumn("_closed", F.lit(False)).withColumn("_cut", F.lit(False))
     if is_open is not None:
-        state = is_open.select(F.col("id").alias("_sid"), F.col("is_open").alias("_open"))
-        closed_above = (
-            forest_df.select("id", F.explode(F.slice("path", 1, F.col("depth"))).alias("_sid"))
-            .join(state.where(~F.col("_open")), "_sid", "left_semi")
-            .select("id")
-            .distinct()
+        closed = is_open.where(~F.col("is_open")).select(F.col("id").alias("_shut")).distinct()
+        above = closed.select(F.col("_shut").alias("_shut_above"))
+        nodes = (
+            linked.join(closed, F.col("id") == F.col("_shut"), "left")
+            .join(above, F.col("parent_id") == F.col("_shut_above"), "left")
+            .withColumn("_closed", F.col("_shut").isNotNull())
+            .withColumn("_cut", F.col("_shut_above").isNotNull())
+            .drop("_shut", "_shut_above")
         )
-        nodes = nodes.join(closed_above, "id", "left_anti")
-        nodes = nodes.join(state, nodes["id"] == state["_sid"], "left").drop("_sid")
-        marker = F.when(F.coalesce(F.col("_open"), F.lit(True)), "-").otherwise("+")
-    nodes = nodes.withColumn("_one", F.lit(1))
-    nodes = running_total(nodes, ["_is_root", "_parent"], ["ord", "id"], ["_one"], ["sibling_no"])
-    out = preorder_position(nodes)
+    # Links to closed nodes are cut, so that hidden subtrees count nowhere.
+    shown = gather(
+        nodes.withColumn("parent_id", F.when(~F.col("_cut"), F.col("parent_id"))),
+        above={"depth": _steps(), "_hidden": (F.col("_cut"), lambda upper, own: upper | own)},
+        below={"_lines": (F.lit(1).cast("long"), F.sum)},
+    )
+    family = F.struct("parent_id", *per)  # a struct, since NULL parents must match each other
+    nodes = _written(nodes.join(shown.where(~F.col("_hidden")), "id"))
+    numbered = running_total(
+        nodes.select("id", "parent_id", "ord", "_lines", family.alias("_family"), F.lit(1).alias("_one")),
+        ["_family"],
+        ["ord", "id"],
+        ["_one", "_lines"],
+        ["sibling_no", "_upto"],
+    )
+    places = gather(
+        numbered,
+        above={
+            "position": (F.col("_upto") - F.col("_lines") + 1, lambda upper, own: upper + own),
+            "sibling_no": (F.col("sibling_no"), lambda upper, own: own),
+        },
+    )
     line = F.concat(
-        marker,
+        F.when(F.col("_closed"), "+").otherwise("-"),
         F.repeat(F.lit(" "), F.col("depth") * 2 + 1),
         F.col("sibling_no").cast("string"),
         F.lit(". "),
@@ -397,42 +390,35 @@ def contents(forest_df: DataFrame, is_open: DataFrame | None = None) -> DataFram
         F.col("length").cast("string"),
         F.lit(" )"),
     )
-    return out.select(
-        "id", "position", "depth", F.col("sibling_no").cast("int").alias("sibling_no"), line.alias("line")
+    return nodes.join(places, "id").select(
+        *per, "id", "position", "depth", F.col("sibling_no").cast("int").alias("sibling_no"), line.alias("line")
     )
 
 
-def targets_by_name_prefix(forest_df: DataFrame, prefix: str) -> DataFrame:
+def targets_by_name_prefix(nodes: DataFrame, prefix: str) -> DataFrame:
     """Ids of nodes whose name starts with ``prefix`` (case-sensitive, untrimmed)."""
-    return forest_df.where(F.col("name").startswith(prefix)).select("id")
+    return nodes.where(F.col("name").startswith(prefix)).select("id")
 
 
-def _state_or(forest_df: DataFrame, state: DataFrame | None, default: bool) -> DataFrame:
+def _state_or(nodes: DataFrame, state: DataFrame | None, default: bool) -> DataFrame:
+    """Add ``_was``: whether the node was open in ``state``, or ``default``."""
     if state is None:
-        return forest_df.select("id", F.lit(default).alias("is_open"))
-    given = state.select(F.col("id").alias("_sid"), F.col("is_open").alias("_was"))
-    return forest_df.join(given, forest_df["id"] == given["_sid"], "left").select(
-        "id", F.coalesce(F.col("_was"), F.lit(default)).alias("is_open")
-    )
+        return nodes.withColumn("_was", F.lit(default))
+    given = state.select(F.col("id").alias("_sid"), F.col("is_open").alias("_given"))
+    joined = nodes.join(given, F.col("id") == F.col("_sid"), "left")
+    return joined.withColumn("_was", F.coalesce("_given", F.lit(default)))
 
 
-def close(forest_df: DataFrame, targets: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def close(linked: DataFrame, targets: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Close each target and its whole subtree.
 
     Other nodes keep their state from ``state`` (``id, is_open``); without
     it every node starts open. Closing twice equals closing once.
     """
-    t = targets.select(F.col("id").alias("ancestor_id")).distinct()
-    closed = (
-        _subtree_rows(forest_df)
-        .join(t, "ancestor_id", "left_semi")
-        .select(F.col("id").alias("_cid"))
-        .distinct()
-    )
-    before = _state_or(forest_df, state, True)
-    return before.join(closed, before["id"] == closed["_cid"], "left").select(
-        "id", (F.col("is_open") & F.col("_cid").isNull()).alias("is_open")
-    )
+    t = targets.select(F.col("id").alias("_tid")).distinct()
+    marked = linked.join(t, F.col("id") == F.col("_tid"), "left")
+    closed = gather(marked, above={"_closed": (F.col("_tid").isNotNull(), lambda upper, own: upper | own)})
+    return _state_or(closed, state, True).select("id", (F.col("_was") & ~F.col("_closed")).alias("is_open"))
 
 
 def open_nodes(forest_df: DataFrame, targets: DataFrame, state: DataFrame | None = None) -> DataFrame:
@@ -445,14 +431,14 @@ def open_nodes(forest_df: DataFrame, targets: DataFrame, state: DataFrame | None
     parents = forest_df.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("_pid")
     ).distinct()
-    leaves = forest_df.join(parents, forest_df["id"] == parents["_pid"], "left_anti")
-    leaf_children = leaves.join(t, leaves["parent_id"] == t["_tid"], "left_semi").select(
+    leaves = forest_df.join(parents, F.col("id") == F.col("_pid"), "left_anti")
+    leaf_children = leaves.join(t, F.col("parent_id") == F.col("_tid"), "left_semi").select(
         F.col("id").alias("_oid")
     )
     opened = t.select(F.col("_tid").alias("_oid")).unionByName(leaf_children).distinct()
-    before = _state_or(forest_df, state, False)
-    return before.join(opened, before["id"] == opened["_oid"], "left").select(
-        "id", (F.col("is_open") | F.col("_oid").isNotNull()).alias("is_open")
+    before = _state_or(forest_df.select("id"), state, False)
+    return before.join(opened, F.col("id") == F.col("_oid"), "left").select(
+        "id", (F.col("_was") | F.col("_oid").isNotNull()).alias("is_open")
     )
 
 

@@ -2,7 +2,7 @@
 
 The tree constants walk the forest top-down with a recursive CTE (the Spark
 operators use pointer doubling) and number the outline with a global sort on
-the path of ``ord`` values (the Spark operator sums sibling offsets).
+the path of ``ord`` values (the Spark operator sums the lines above a node).
 """
 
 _LINKED = """
@@ -242,3 +242,62 @@ SELECT id, CAST(position AS BIGINT) AS position, CAST(depth AS INTEGER) AS depth
          || repeat(' ', 1 + 2 * depth) || sibling_no || '. ' || name || ' ( ' || length || ' )' AS line
 FROM visible
 """
+
+_VISIBLE = """
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY ord, id) AS sibling_no FROM walk
+),
+hidden AS (SELECT DISTINCT p.id FROM pairs p JOIN closed c ON c.id = p.ancestor_id WHERE p.distance >= 1),
+visible AS (
+  SELECT *, row_number() OVER (ORDER BY ord_path) AS position FROM numbered
+  WHERE id NOT IN (SELECT id FROM hidden)
+)
+SELECT id, CAST(position AS BIGINT) AS position, CAST(depth AS INTEGER) AS depth,
+       CAST(sibling_no AS INTEGER) AS sibling_no,
+       CASE WHEN id IN (SELECT id FROM closed) THEN '+' ELSE '-' END
+         || repeat(' ', 1 + 2 * depth) || sibling_no || '. ' || name || ' ( ' || length || ' )' AS line
+FROM visible
+"""
+
+TREE_CONTENTS_STATE_SQL = f"""
+WITH {_WALK},
+closed AS (SELECT DISTINCT id FROM chapter_states WHERE NOT is_open),
+{_VISIBLE}
+"""
+
+TREE_CONTENTS_OVERVIEW_SQL = f"""
+WITH {_WALK},
+closed AS (SELECT id FROM walk w WHERE depth > 1 OR depth = 1 AND id IN (SELECT parent_id FROM walk)),
+{_VISIBLE}
+"""
+
+TREE_CHAPTER_REPORT_SQL = f"""
+WITH {_WALK},
+asked AS (SELECT DISTINCT id FROM chapter_states WHERE NOT is_open),
+below AS (
+  SELECT p.ancestor_id AS id, count(*) - 1 AS n_descendants, CAST(sum(p.length) AS BIGINT) AS total_length,
+         max({{'l': p.length, 'i': p.id}}).i AS longest_id, min({{'l': p.length, 'i': p.id}}).i AS shortest_id
+  FROM pairs p GROUP BY p.ancestor_id
+)
+SELECT a.id, w.id IS NOT NULL AS found, w.parent_id, CAST(w.depth AS INTEGER) AS depth,
+       CASE WHEN w.id IS NOT NULL
+            THEN (SELECT count(*) FROM walk s WHERE s.parent_id = w.parent_id AND s.id <> w.id) END AS n_siblings,
+       b.n_descendants, b.total_length, b.longest_id, b.shortest_id
+FROM asked a LEFT JOIN walk w ON w.id = a.id LEFT JOIN below b ON b.id = a.id
+"""
+
+TOC_OUTLINE_SQL = f"""
+WITH RECURSIVE chapter AS ({TOC_LOAD_SQL}),
+walk AS (
+  SELECT file_name, id, name, length, parent_id, ord, 0 AS depth, [ord] AS ords FROM chapter WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.file_name, c.id, c.name, c.length, c.parent_id, c.ord, w.depth + 1, list_append(w.ords, c.ord)
+  FROM walk w JOIN chapter c ON c.file_name = w.file_name AND c.parent_id = w.id
+)
+SELECT file_name, id, row_number() OVER (PARTITION BY file_name ORDER BY ords) AS position,
+       CAST(depth AS INTEGER) AS depth,
+       '-' || repeat(' ', 1 + 2 * depth)
+         || row_number() OVER (PARTITION BY file_name, parent_id ORDER BY ord)
+         || '. ' || name || ' ( ' || length || ' )' AS line
+FROM walk
+"""

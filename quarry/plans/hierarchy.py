@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import hierarchy as H
 from quarry.operators import toc
@@ -16,6 +17,10 @@ def _chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, data_dir, "chapters")
 
 
+def _linked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.link(_chapters(spark, data_dir))
+
+
 def _forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.forest(_chapters(spark, data_dir))
 
@@ -33,23 +38,23 @@ def tree_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.name_index(H.link(_chapters(spark, data_dir)))
+    return H.name_index(_linked(spark, data_dir))
 
 
 def tree_open_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.open_all(H.link(_chapters(spark, data_dir)))
+    return H.open_all(_linked(spark, data_dir))
 
 
 def tree_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.resolve_paths(H.link(_chapters(spark, data_dir)))[1]
+    return H.cycles(_linked(spark, data_dir))
 
 
 def tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.paths(_forest(spark, data_dir))
+    return H.paths(_linked(spark, data_dir))
 
 
 def tree_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.closure(_forest(spark, data_dir))
+    return H.closure(H.paths(_linked(spark, data_dir)))
 
 
 def tree_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +66,19 @@ def tree_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_descendants_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.descendants(_forest(spark, data_dir), 2, as_coded=True)
+    return H.descendants(_linked(spark, data_dir), 2, as_coded=True)
 
 
 def tree_total_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.total_length(_forest(spark, data_dir))
+    return H.total_length(_linked(spark, data_dir))
 
 
 def tree_longest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.extreme_in_subtree(_forest(spark, data_dir), longest=True)
+    return H.extreme_in_subtree(_linked(spark, data_dir), longest=True)
 
 
 def tree_shortest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.extreme_in_subtree(_forest(spark, data_dir), longest=False)
+    return H.extreme_in_subtree(_linked(spark, data_dir), longest=False)
 
 
 def tree_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +86,36 @@ def tree_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.contents(_forest(spark, data_dir))
+    return H.contents(_linked(spark, data_dir))
 
 
 def tree_contents_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline after closing the target chapters: their subtrees are hidden."""
-    f = _forest(spark, data_dir)
-    return H.contents(f, H.close(f, H.targets_by_name_prefix(f, TARGET_PREFIX)))
+    nodes = _linked(spark, data_dir)
+    return H.contents(nodes, H.close(nodes, H.targets_by_name_prefix(nodes, TARGET_PREFIX)))
+
+
+def tree_contents_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline under the saved states: what lies below a closed chapter is hidden."""
+    return H.contents(_linked(spark, data_dir), read_typed(spark, data_dir, "chapter_states"))
+
+
+def tree_contents_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline after closing every top-level chapter and opening it again."""
+    nodes = _forest(spark, data_dir)
+    roots = nodes.where("parent_id is null")
+    return H.contents(nodes, H.open_nodes(nodes, roots, H.close(nodes, roots)))
+
+
+def tree_chapter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, relatives, total length and extremes of the chapters saved as closed."""
+    closed = read_typed(spark, data_dir, "chapter_states").where(~F.col("is_open"))
+    return H.node_report(_linked(spark, data_dir), closed)
 
 
 def tree_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _forest(spark, data_dir)
-    return H.close(f, H.targets_by_name_prefix(f, TARGET_PREFIX))
+    nodes = _linked(spark, data_dir)
+    return H.close(nodes, H.targets_by_name_prefix(nodes, TARGET_PREFIX))
 
 
 def tree_open(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import geo, league, sales, text, toc
+from quarry.operators import geo, hierarchy, league, sales, text, toc
 from quarry.session import scratch_path
 from quarry.sources.tables import read_typed
 
@@ -152,3 +152,23 @@ def toc_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     _write(toc.repeated_ids(accepted), f"{out}/repeated_ids")
     _write(toc.chapter_table(accepted), f"{out}/chapters")
     return spark.read.parquet(f"{out}/chapters")
+
+
+def toc_outline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate table-of-contents lines and write every file's outline.
+
+    Rejected lines and chapters left out because their parents loop are
+    written beside it.
+    """
+    out = _out(spark, out_dir, "toc_outline")
+    lines = read_typed(spark, data_dir, "toc_lines")
+    _write(toc.rejects(lines).select("file_name", "line_no", "line"), f"{out}/rejects")
+    table = toc.chapter_table(toc.ingest(lines))
+    # Ids are unique within a file only.
+    parent = F.when(F.col("parent_id").isNotNull(), F.struct("file_name", F.col("parent_id").alias("id")))
+    _write(table.withColumns({"id": F.struct("file_name", "id"), "parent_id": parent}), f"{out}/chapters")
+    nodes = spark.read.parquet(f"{out}/chapters")
+    _write(hierarchy.cycles(nodes).select("id.file_name", "id.id", "on_cycle"), f"{out}/looping_chapters")
+    outline = hierarchy.contents(nodes, per=["file_name"])
+    _write(outline.select("file_name", "id.id", "position", "depth", "line"), f"{out}/outline")
+    return spark.read.parquet(f"{out}/outline")

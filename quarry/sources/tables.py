@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -97,6 +98,8 @@ CHAPTERS_SCHEMA = StructType(
     ]
 )
 
+CHAPTER_STATES_SCHEMA = StructType([StructField("id", StringType()), StructField("is_open", BooleanType())])
+
 SCHEMAS = {
     "shots": SHOTS_SCHEMA,
     "game_sales": SALES_SCHEMA,
@@ -104,6 +107,7 @@ SCHEMAS = {
     "buildings": BUILDINGS_SCHEMA,
     "toc_lines": TOC_LINES_SCHEMA,
     "chapters": CHAPTERS_SCHEMA,
+    "chapter_states": CHAPTER_STATES_SCHEMA,
 }
 
 

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["game_sales", "shots", "article_lines", "buildings", "toc_lines", "chapters"]
+TABLES = ["game_sales", "shots", "article_lines", "buildings", "toc_lines", "chapters", "chapter_states"]
 
 
 @pytest.fixture(scope="session")

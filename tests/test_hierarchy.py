@@ -52,17 +52,16 @@ def test_link_and_duplicates(chapters):
 
 
 def test_paths_and_cycles(chapters, forest):
-    paths = {r.id: (r.root_id, r.depth, list(r.path)) for r in H.paths(forest).collect()}
+    paths = {r.id: (r.root_id, r.depth, list(r.path)) for r in H.paths(H.link(chapters)).collect()}
     assert paths["d"] == ("a", 2, ["a", "c", "d"])
     assert paths["f"] == ("g", 1, ["g", "f"])
-    assert set(paths) == set("abcdefghm")
-    _, cyclic = H.resolve_paths(H.link(chapters))
-    assert {r.id: r.on_cycle for r in cyclic.collect()} == {"i": True, "j": True, "k": True, "l": False}
+    assert set(paths) == set("abcdefghm") == {r.id for r in forest.collect()}
+    assert {r.id: r.on_cycle for r in H.cycles(H.link(chapters)).collect()} == {"i": True, "j": True, "k": True, "l": False}
 
 
 def test_closure_size_equals_sum_of_depths(forest):
-    n = H.closure(forest).count()
-    assert n == forest.agg(F.sum(F.col("depth") + 1)).first()[0]
+    paths = H.paths(forest)
+    assert H.closure(paths).count() == paths.agg(F.sum(F.col("depth") + 1)).first()[0]
 
 
 def test_ancestors_and_descendants(forest):
@@ -80,7 +79,7 @@ def test_ancestors_and_descendants(forest):
 def test_totals_and_extremes(forest):
     totals = {r.id: r.total_length for r in H.total_length(forest).collect()}
     assert totals["a"] == 5 + 3 + 7 + 2 + 4
-    roots = forest.where(F.col("depth") == 0).select("id").collect()
+    roots = forest.where("parent_id is null").select("id").collect()
     assert sum(totals[r.id] for r in roots) == forest.agg(F.sum("length")).first()[0]
     longest = {r.id: (r.longest_id, r.length, r.is_self) for r in H.extreme_in_subtree(forest, True).collect()}
     assert longest["a"] == ("c", 7, False) and longest["e"] == ("e", 4, True)
@@ -178,7 +177,7 @@ NAMES = [
     "tree_duplicates", "tree_link", "tree_lookup", "tree_ids", "tree_open_all", "tree_cycles",
     "tree_paths", "tree_closure", "tree_ancestors", "tree_descendants", "tree_descendants_as_coded",
     "tree_total_length", "tree_longest", "tree_shortest", "tree_siblings", "tree_contents", "tree_contents_closed",
-    "tree_close", "tree_open", "tree_ingest", "tree_rejects",
+    "tree_contents_state", "tree_contents_overview", "tree_chapter_report", "tree_close", "tree_open", "tree_ingest", "tree_rejects",
 ]
 
 
@@ -188,7 +187,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert got == duck_rows(sf001, getattr(hierarchy_sql, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["tree_paths", "tree_contents", "tree_ids", "tree_cycles"])
+@pytest.mark.parametrize("name", ["tree_paths", "tree_contents_state", "tree_ids", "tree_cycles", "tree_chapter_report"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
@@ -213,10 +212,67 @@ def test_contents_with_closed_targets(forest):
     ]
 
 
-def test_paths_same_with_shuffled_rounds(chapters):
-    # broadcast_bytes=0 forces every round through a shuffle join
+def test_contents_after_closing_and_opening_roots(forest):
+    roots = forest.where("parent_id is null")
+    state = H.open_nodes(forest, roots, H.close(forest, roots))
+    out = [(r.position, r.line) for r in H.contents(forest, state).orderBy("position").collect()]
+    assert out == [
+        (1, "- 1. Intro ( 5 )"),
+        (2, "+   1. Appendix A ( 3 )"),
+        (3, "+   2. Body ( 7 )"),
+        (4, "- 2. Later ( 6 )"),
+        (5, "-   1. Forward ( 1 )"),
+        (6, "- 3. Orphan ( 2 )"),
+        (7, "- 4. Case ( 1 )"),
+    ]
+
+
+def test_closed_node_on_a_cycle_stays_out(spark, chapters):
+    state = spark.createDataFrame([("j", False), ("a", False)], "id string, is_open boolean")
+    out = {r.id for r in H.contents(H.link(chapters), state).collect()}
+    assert out == set("aghmf")
+
+
+def test_requested_ids_only(spark, chapters, forest):
+    asked = spark.createDataFrame([("b",), ("b",), ("a",), ("l",), ("nowhere",), (None,)], "id string")
     linked = H.link(chapters)
-    wide, wide_cyc = H.resolve_paths(linked, broadcast_bytes=0)
-    narrow, narrow_cyc = H.resolve_paths(linked)
-    assert rows_of(H.paths(wide)) == rows_of(H.paths(narrow))
-    assert rows_of(wide_cyc) == rows_of(narrow_cyc)
+    assert rows_of(H.ancestors(forest, 2, asked)) == [("b", "a", 1, 1)]
+    below = {(r.id, r.descendant_id) for r in H.descendants(forest, 1, requested=asked).collect()}
+    assert below == {("a", "b"), ("a", "c"), ("b", "e")}
+    assert rows_of(H.siblings(forest, asked)) == [("b", "c", 2, 1)]
+    assert rows_of(H.total_length(linked, asked)) == [("a", 21), ("b", 7)]
+    assert rows_of(H.extreme_in_subtree(linked, True, asked)) == [("a", "c", 7, False), ("b", "e", 4, False)]
+    report = {r.id: tuple(r)[1:] for r in H.node_report(linked, asked).collect()}
+    assert report == {
+        "a": (True, None, 0, 0, 4, 21, "c", "d"),
+        "b": (True, "a", 1, 1, 1, 7, "e", "b"),
+        "l": (False,) + (None,) * 7,
+        "nowhere": (False,) + (None,) * 7,
+        None: (False,) + (None,) * 7,
+    }
+
+
+def test_equal_lengths_take_greatest_and_smallest_id(spark):
+    rows = [("p", "P", 1, None, 0), ("x", "X", 4, "p", 1), ("y", "Y", 4, "p", 2), ("z", "Z", 1, "p", 3)]
+    nodes = spark.createDataFrame(rows, CHAPTERS_SCHEMA)
+    assert rows_of(H.extreme_in_subtree(nodes, True).where("id = 'p'")) == [("p", "y", 4, False)]
+    assert rows_of(H.extreme_in_subtree(nodes, False).where("id = 'p'")) == [("p", "p", 1, True)]
+
+
+def test_no_nodes(spark):
+    none = H.link(spark.createDataFrame([], CHAPTERS_SCHEMA))
+    for rows in (H.paths(none), H.cycles(none), H.contents(none), H.total_length(none)):
+        assert rows.collect() == []
+
+
+def test_deep_chain_with_long_ids(spark):
+    n = 20_000
+    name = F.concat(F.repeat(F.lit("x"), F.lit(1000)), "i")
+    rows = spark.range(n).select(F.col("id").cast("string").alias("i"), F.col("id").alias("ord"))
+    up = spark.range(n).select((F.col("id") - 1).cast("string").alias("i"), F.col("id").alias("ord"))
+    parents = up.where("ord > 0").select(name.alias("parent_id"), "ord")
+    chain = rows.select(name.alias("id"), F.lit("n").alias("name"), F.lit(1).alias("length"), "ord").join(
+        parents, "ord", "left"
+    )
+    totals = H.total_length(chain).agg(F.count("*"), F.min("total_length"), F.max("total_length"), F.sum("total_length"))
+    assert tuple(totals.first()) == (n, 1, n, n * (n + 1) // 2)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from quarry.plans import hierarchy, league, reports, text
-from quarry.operators import league_sql, sales_sql
+from quarry.operators import hierarchy_sql, league_sql, sales_sql
 
 from .conftest import duck_rows, rows_of
 
@@ -64,3 +64,11 @@ def test_anchor_cluster_report(spark, sf001, tmp_path):
 def test_games_sql_for_loaded_table(spark, sf001, tmp_path):
     got = rows_of(reports.shots_to_games_load(spark, sf001, out_dir=str(tmp_path / "g")))
     assert got == duck_rows(sf001, league_sql.GAMES_SQL)
+
+
+def test_outline_of_every_file(spark, sf001, tmp_path):
+    out = str(tmp_path / "outline")
+    got = rows_of(reports.toc_outline(spark, sf001, out_dir=out))
+    assert got == duck_rows(sf001, hierarchy_sql.TOC_OUTLINE_SQL)
+    looping = spark.read.parquet(f"{out}/looping_chapters").count()
+    assert len(got) + looping == spark.read.parquet(f"{out}/chapters").count()

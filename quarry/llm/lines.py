@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, up to one word inserted, deleted or replaced."""
+"""Remove lines that repeat an earlier line, exactly or up to one word inserted, deleted or replaced."""
 
 from __future__ import annotations
 
@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from quarry.session import checkpointed
 
 _FILTER_BITS = 1 << 26
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(at, text, n, line): place (id, line number), text, words and hash of each line of at least ``min_words`` words."""
-    cut = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text_col, "\n")).alias("_no", "text"))
-    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
-    rows = cut.select(F.struct(F.col("_id").alias("id"), F.col("_no").alias("line")).alias("at"), "text", (spaces + 1).alias("n"))
-    return rows.where(F.col("n") >= min_words).withColumn("line", F.xxhash64("text"))
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _spaced(text: Column) -> Column:
+    """``text`` with spaces for tabs, and around each character of a script without spaces."""
+    tabless = F.replace(text, F.lit("\t"), F.lit(" "))
+    apart = F.regexp_replace(tabless, rf"(?<={_UNSPACED})(?=[^ \n])|(?<=[^ \n])(?={_UNSPACED})", " ")
+    # Such characters take three bytes or more.
+    return F.when((F.octet_length(text) > F.length(text) + 1) & text.rlike(_UNSPACED), apart).otherwise(tabless)
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(at, text, n, line): place (id, line number), spaced text, words and hash of each line that is not blank."""
+    cut = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(_spaced(F.col(text_col)), "\n")).alias("_no", "text"))
+    letters = F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    rows = cut.where((letters > 0) & (F.col("text") != "\r")).select(
+        F.struct(F.col("_id").alias("id"), F.col("_no").alias("line")).alias("at"),
+        "text",
+        (F.octet_length("text") - letters + 1).alias("n"),
+    )
+    return rows.withColumn("line", F.xxhash64("text"))
 
 
 def _half_keys() -> Column:
@@ -97,22 +111,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every line that an earlier line repeats: (id, line, first id, first line, edits).
 
     Lines are what line feeds separate, counted from 0, and are compared as
-    lists of words, which are what single spaces separate. Earlier means a smaller (id, line
-    number), NULL ids first. ``first_*`` name the earliest line that is equal or one word
-    edit away (``edits`` 0 or 1), be it kept or not. Lines of fewer than ``min_words``
-    words are too short to tell apart by one word and are left alone, so NULL and
-    empty texts have no rows. Rows equal in id count as one document's places.
+    lists of words, which are what single spaces or tabs separate; in scripts without spaces
+    each character is a word. Earlier means a smaller (id, line number), NULL ids first.
+    ``first_*`` name the earliest line that is equal or one word edit away (``edits`` 0 or
+    1), be it kept or not. Equal lines are found at any length; those of fewer than
+    ``min_words`` words are too short to count as repeated when a word differs. Blank lines are left
+    alone, so NULL and empty texts have no rows. Rows equal in id count as one document's places.
     """
-    lines = _lines(docs, id_col, text_col, min_words)
-    filed = checkpointed(
-        lines.select("at", "line", _half_keys().alias("keys"))
-        .groupBy("line")
-        .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.min("keys").alias("keys"))
-    )
-    halves = filed.select("line", F.explode("keys").alias("key"))
+    lines = _lines(docs, id_col, text_col)
+    filed = checkpointed(lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")))
+    # Made anew from the texts where they are needed: four keys a line would be most of what is stored.
+    halves = lines.where(F.col("n") >= min_words).select("line", F.explode(_half_keys()).alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     shared = checkpointed(shared.select("key"))
-    near = checkpointed(_likely(halves, shared, "key").join(shared, "key", "left_semi").select("line").distinct())
+    near = checkpointed(_likely(halves, shared, "key").distinct().join(shared, "key", "left_semi").select("line").distinct())
     asked = near.join(filed, "line").select("line", F.col("first").alias("at"))
     # One text for each different line: the row of its first place.
     found = _likely(lines, near, "line").join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
@@ -139,10 +151,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("line")
         .agg(F.min("other_at").alias("near"))
     )
-    known = filed.join(edited, "line", "left").where("n > 1 or near is not null").select("line", "first", "near")
+    known = checkpointed(
+        filed.join(edited, "line", "left").where("n > 1 or near is not null").select("line", "first", "near")
+    )
     source = F.coalesce("near", "first")
     return (
-        lines.select("at", "line")
+        _likely(lines.select("at", "line"), known, "line")
         .join(known, "line")
         .where(F.col("near").isNotNull() | (F.col("at") != F.col("first")))
         .select(

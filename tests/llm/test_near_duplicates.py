@@ -104,11 +104,12 @@ def test_repeated_lines(spark):
     docs += [(None, None), (100, ""), (101, " \n")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     places = [(d, i, line.split(" ")) for d, t in docs if t for i, line in enumerate(t.split("\n"))]
-    places = [p for p in places if len(p[2]) >= 3]
+    places = [p for p in places if any(p[2])]
+    assert any(len(p[2]) < 3 for p in places)
     want = set()
     for d, i, words in places:
         first = min((a, b) for a, b, c in places if c == words)
-        near = [(a, b) for a, b, c in places if (a, b) < first and _one_edit(c, words)]
+        near = [(a, b) for a, b, c in places if (a, b) < first and min(len(c), len(words)) >= 3 and _one_edit(c, words)]
         if near:
             want.add((d, i, *min(near), 1))
         elif first < (d, i):
@@ -122,6 +123,17 @@ def test_repeated_lines(spark):
     }
 
 
+def test_repeated_lines_that_are_short_or_have_no_spaces(spark):
+    long = "a\tb\tc\td\te\tf\tg\th"
+    docs = [
+        (1, "All rights reserved.\n\n" + long + "\n今日は天気がとても良い"),
+        (2, "\n \t\nAll rights reserved.\n" + long.replace("c", "x") + "\nAll rights waived."),
+        (3, "今日は天気がとても悪い\n" + long + "\n\r\n\r"),
+    ]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(2, 2, 1, 0, 0), (2, 3, 1, 2, 1), (3, 0, 1, 3, 1), (3, 1, 1, 2, 0)}
+
+
 def test_near_duplicate_vectors_with_one_and_many_shards(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(30, 8))

@@ -178,6 +178,18 @@ def test_terms_that_reveal_an_address_are_found_and_removed(spark):
         assert "write to  at [EMAIL] " in row.t
 
 
+def _terms_beside_addresses(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [s.value for s in r.terms] for r in privacy.find_personal_data(docs).where("size(base) > 0").collect()}
+
+
+def test_a_name_beside_an_address_that_occurs_once(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(2)
+    texts = ["write to Zorblax at z@mail.example"] + ["write to us at once " + _text(rng, 9) for _ in range(400)]
+    assert _terms_beside_addresses(spark, texts) == {0: ["Zorblax"]}
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     # "grobnak" stands for an insult; it is made up for the test.
     rng = random.Random(6)

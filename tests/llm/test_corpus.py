@@ -190,6 +190,14 @@ def test_a_name_beside_an_address_that_occurs_once(spark):
     assert _terms_beside_addresses(spark, texts) == {0: ["Zorblax"]}
 
 
+def test_names_that_an_address_spells_or_that_stand_on_the_next_line(spark):
+    # The names and the address are made up for the test.
+    rng = random.Random(2)
+    texts = ["write to us\nQuillon\nZorba Smythe, zorba.smythe@mail.example\nat once"]
+    texts += ["write to us at once " + _text(rng, 9) for _ in range(400)]
+    assert _terms_beside_addresses(spark, texts) == {0: ["Quillon", "Zorba", "Smythe"]}
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     # "grobnak" stands for an insult; it is made up for the test.
     rng = random.Random(6)

@@ -198,6 +198,13 @@ def test_names_that_an_address_spells_or_that_stand_on_the_next_line(spark):
     assert _terms_beside_addresses(spark, texts) == {0: ["Quillon", "Zorba", "Smythe"]}
 
 
+def test_copies_do_not_hide_a_name(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(2)
+    texts = ["write to Zorblax at z@mail.example"] * 50 + ["write to us at once " + _text(rng, 9) for _ in range(900)]
+    assert _terms_beside_addresses(spark, texts) == {i: ["Zorblax"] for i in range(50)}
+
+
 def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     # "grobnak" stands for an insult; it is made up for the test.
     rng = random.Random(6)

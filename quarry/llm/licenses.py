@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ _NO_WARRANTY = (
     "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
     "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
-#: Licence identifiers with full texts and customary notices. Each text is matched as a whole.
+#: Licence identifiers with customary notices and headers, beside the full texts in ``license_texts``. Each text is matched as a whole.
 KNOWN = [
     (
         "MIT",
@@ -38,7 +41,35 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the 'License'); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+] + [
+    (
+        name,
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+        f"License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+        "option) any later version.",
+    )
+    for name, work, kind, version in [
+        ("GPL-2.0", "program", "General", "2"),
+        ("GPL-3.0", "program", "General", "3"),
+        ("LGPL-2.1", "library", "Lesser General", "2.1"),
+        ("LGPL-3.0", "library", "Lesser General", "3"),
+    ]
 ]
+#: Lines that only name the licence that follows.
+_TITLE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:the )?(?:mit|isc|apache|(?:simplified |new )?bsd(?: [23]-clause)?|gnu (?:lesser |library )?general public"
+    r"|mozilla public)(?: \"[a-z ]+\")? licen[cs]e(?: \([a-z0-9 .-]+\))?[^\p{L}\p{N}\n]*$"
+)
 #: Spellings that licence texts use for the same word, after lower-casing and without punctuation.
 SPELLINGS = {
     "licence": "license",
@@ -48,14 +79,16 @@ SPELLINGS = {
     "favour": "favor",
     "acknowledgement": "acknowledgment",
     "per cent": "percent",
+    "https": "http",
 }
 
 
 def canonical(text: str | Column) -> Column:
-    """Lower-case words and line feeds only, without copyright lines, and with one spelling for each word."""
+    """Lower-case words and line feeds only, without copyright and title lines, and with one spelling for each word."""
     plain = F.lower(text)
     unclaimed = F.regexp_replace(plain, r"(?m)^[^\p{L}\p{N}\n©]*(?:©|copyright (?:©|\(c\)|[0-9])).*$", "")
-    words = F.regexp_replace(unclaimed, r"[^\p{L}\p{N}\n]+", " ")
+    untitled = F.regexp_replace(unclaimed, _TITLE, "")
+    words = F.regexp_replace(untitled, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(other), F.lit(usual))
     return words
@@ -66,15 +99,35 @@ def _flat(words: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in texts as a table (license, text)."""
-    rows = F.array(*[F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in KNOWN])
+    """The built-in texts as a table (license, text): notices, full texts, and their terms without preamble and appendix."""
+    known = list(KNOWN)
+    for file in sorted(files("quarry.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        known.append((name, text))
+        terms = re.search(r"\n[^\n]*TERMS AND CONDITIONS[^\n]*\n(.*?)\n[^\n]*END OF TERMS AND CONDITIONS", text, re.S)
+        if terms:
+            known.append((name, terms[1]))
+    rows = F.array(*[F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in known])
     return spark.range(1).select(F.inline(rows))
 
 
+def _paragraphs(words: Column) -> Column:
+    """Digests of the paragraphs that have words."""
+    flat = F.transform(F.split(words, r"\n ?\n[ \n]*"), _flat)
+    return F.transform(F.filter(flat, lambda b: b != ""), F.md5)
+
+
+def _holds(digests: Column, run: Column) -> Column:
+    """Whether ``run`` stands in ``digests``, in order and without a gap."""
+    starts = F.sequence(F.lit(1), F.size(digests) - F.size(run) + 1)
+    whole = F.exists(starts, lambda i: (F.element_at(digests, i) == run[0]) & (F.slice(digests, i, F.size(run)) == run))
+    return F.when((F.size(digests) >= F.size(run)) & F.array_contains(digests, run[0]), whole).otherwise(False)
+
+
 def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and licence in it: (id, license, whole).
 
-    A licence is found when the document's whole text, one of its paragraphs
+    A licence is found when the document's whole text, a run of its paragraphs
     or one of its lines has the same canonical form as a text of ``licenses``
     (license, text). ``whole`` is true if the document is nothing but that text. NULL texts,
     and texts without words, hold no licence. Rows equal in id are reported as one document.
@@ -97,5 +150,15 @@ def find_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
             )
         ).alias("part"),
     ).select("_id", "part.whole", "part.digest")
-    found = parts.join(digests.distinct(), "digest").groupBy("_id", "license").agg(F.max("whole").alias("whole"))
+    single = parts.join(F.broadcast(digests.distinct()), "digest").select("_id", "license", "whole")
+    long = licenses.select("license", _paragraphs(canonical("text")).alias("run")).where(F.size("run") > 1).distinct()
+    runs = long.agg(F.collect_list(F.struct("license", "run")).alias("_known"))
+    several = (
+        words.where(F.col("_words").rlike(r"\n ?\n"))
+        .select("_id", _paragraphs(F.col("_words")).alias("_digests"))
+        .crossJoin(F.broadcast(runs))
+        .select("_id", F.explode(F.filter("_known", lambda k: _holds(F.col("_digests"), k["run"]))).alias("k"))
+        .select("_id", "k.license", F.lit(False).alias("whole"))
+    )
+    found = single.unionByName(several).groupBy("_id", "license").agg(F.max("whole").alias("whole"))
     return found.select(F.col("_id").alias(id_col), "license", "whole")

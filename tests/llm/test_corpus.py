@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -112,6 +113,24 @@ def test_licences_in_any_spelling(spark):
     assert {tuple(r) for r in found} == {(0, "MIT", True), (2, "MIT", False)}
 
 
+def test_full_licence_texts_and_headers_inside_documents(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in Path(licenses.__file__).parent.glob("license_texts/*.txt")}
+    mit = "MIT License\n\nCopyright (c) 2020 A. Writer\n\n" + dict(reversed(licenses.KNOWN))["MIT"]
+    header = (
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance\n'
+        "# with the License. You may obtain a copy of the License at\n#\n#   http://www.apache.org/licenses/LICENSE-2.0\n"
+    )
+    docs = [mit, f"Some words.\n\n{mit}\n\nMore words.", header, mit[:900]]
+    wanted = {(0, "MIT", True), (1, "MIT", False), (2, "Apache-2.0", False)}
+    for name in ("Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0"):
+        wanted.add((len(docs), name, False))
+        docs.append(f"Some words.\n\n{texts[name]}\n\nMore words.")
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {tuple(r) for r in licenses.find_licenses(table, licenses.known_licenses(spark)).collect()}
+    assert wanted <= found
+    assert not [f for f in found if f[0] == 3]
+
+
 def test_shards_have_equal_shares_and_stay_put(spark):
     names = [f"s{i}" for i in range(7)]
     owner = sharding.lookup_table(names, 1009)

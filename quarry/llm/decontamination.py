@@ -198,7 +198,8 @@ def find_leaks(
     return found.join(named, "_item").select(F.col("_doc").alias(id_col), F.col("_id").alias(item_col), "containment")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns. Ids that are NULL stay if no such row leaks."""
-    leaky = find_leaks(docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("_leaky")).distinct()
-    return docs.join(leaky, F.col(id_col).eqNullSafe(F.col("_leaky")), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns. Each is judged by its text, whatever its id."""
+    texts = docs.select(F.xxhash64(text_col).alias("_leaky"), text_col)
+    leaky = find_leaks(texts, benchmark, **options | {"id_col": "_leaky", "text_col": text_col}).select("_leaky").distinct()
+    return docs.join(leaky, F.xxhash64(docs[text_col]) == F.col("_leaky"), "left_anti")

@@ -96,6 +96,8 @@ def test_benchmark_items_in_long_documents(spark):
     left = decontamination.without_leaks(table, benchmark)
     assert sorted(r.doc_id for r in left.collect()) == [5, 6, 7, 9]
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
+    nameless = spark.createDataFrame([(None, docs[0]), (None, docs[5])], "doc_id long, text string")
+    assert [r.text for r in decontamination.without_leaks(nameless, benchmark).collect()] == [docs[5]]
 
 
 def test_licences_in_any_spelling(spark):

@@ -15,6 +15,7 @@ from quarry.llm.embeddings import near_duplicate_vectors
 from quarry.llm.licenses import find_licenses, known_licenses
 from quarry.llm.lines import repeated_lines
 from quarry.llm.mixing import Mix
+from quarry.llm.periodic import periodic_runs
 from quarry.llm.privacy import KINDS, find_personal_data
 from quarry.llm.sharding import with_shard
 
@@ -104,3 +105,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of words in each document, its longest run, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    # The greatest length first, then the smallest start and period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best")["col2"]).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best")["col3"]).alias("period"),
+        F.floor(F.col("best.length") * 1000 / -F.col("best")["col3"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.llm import quality as quality_model
 from quarry.llm import simhash
 from quarry.llm import toxicity as toxicity_model
+from quarry.llm.alignment import TokenizerFile, aligned_tokens, with_link_support
 from quarry.llm.decontamination import find_leaks
 from quarry.llm.embeddings import near_duplicate_vectors
 from quarry.llm.licenses import find_licenses, known_licenses
@@ -123,3 +125,18 @@ def longest_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how well the corpus supports their links.
+
+    The tokenizer files come from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [TokenizerFile.read(os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = table(spark, data_dir, "documents").select("doc_id", aligned_tokens("text", *files).alias("found"))
+
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = found.select("doc_id", "found.*").withColumn("groups_sha256", digest).drop("groups")
+    longs = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return with_link_support(aligned).select("doc_id", *[F.col(c).cast("long").alias(c) for c in longs], "groups_sha256")

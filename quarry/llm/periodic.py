@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.llm.portions import portions
+
 RUNS = "struct<runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
 _SPACE = r"[ \t-\r]+"
 
@@ -214,14 +216,6 @@ def _search(texts: pa.Array, least_words: int) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), found), collapsed], ["runs", "collapsed"])
 
 
-def _portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive texts of about ``size`` bytes together; a longer text is a portion of its own."""
-    at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(at // size)) + 1
-    for begin, end in zip(np.append(0, cuts), np.append(cuts, len(texts))):
-        yield texts.slice(begin, end - begin)
-
-
 def periodic_runs(text: str | Column, least_words: int = 6, portion: int = 300_000) -> Column:
     """Column (runs, collapsed) for a text column.
 
@@ -237,7 +231,7 @@ def periodic_runs(text: str | Column, least_words: int = 6, portion: int = 300_0
 
     @F.arrow_udf(RUNS)
     def find(texts: pa.Array) -> pa.Array:
-        parts = [_search(part, least_words) for part in _portions(texts, portion)]
+        parts = [_search(part, least_words) for part in portions(texts, portion)]
         return pa.concat_arrays(parts)
 
     return find(text)

@@ -19,6 +19,7 @@ from quarry.llm.lines import repeated_lines
 from quarry.llm.mixing import Mix
 from quarry.llm.periodic import periodic_runs
 from quarry.llm.privacy import KINDS, find_personal_data
+from quarry.llm.rules import quality_rules
 from quarry.llm.sharding import with_shard
 
 #: Shingle length and greatest bit distance of near-duplicate documents.
@@ -140,3 +141,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligned = found.select("doc_id", "found.*").withColumn("groups_sha256", digest).drop("groups")
     longs = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return with_link_support(aligned).select("doc_id", *[F.col(c).cast("long").alias(c) for c in longs], "groups_sha256")
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether rules and its like in language and source keep it."""
+    return quality_rules(table(spark, data_dir, "documents"))

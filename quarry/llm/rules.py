@@ -134,17 +134,20 @@ def _least_determinant(
     """
     size = len(least_deviations)
     xs = [f"x{i}" for i in range(size)]
+    # Tables of a row for each group go to all tasks while they are a few megabytes, so that large groups stay spread.
+    few = rows.select("group").distinct().count() <= 5_000
+    small = F.broadcast if few else lambda df: df
     medians = rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(xs)])
     near = _sum([F.pow((F.col(x) - F.col(f"m{i}")) / least_deviations[i], 2) for i, x in enumerate(xs)])
-    starts = rows.join(medians, "group").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
+    starts = rows.join(small(medians), "group").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     measured = starts.withColumn("distance", F.when(F.col("start") == 0, near).otherwise(0.0))
     for _ in range(steps):
         measured = measured.select("group", "start", "distance", *xs)
         limits = measured.groupBy("group", "start").agg(F.percentile_approx("distance", share, F.lit(10_000)).alias("limit"))
-        nearest = measured.join(limits, ["group", "start"]).where("distance <= limit")
+        nearest = measured.join(small(limits), ["group", "start"]).where("distance <= limit")
         # One row for each group and start. Stored, it keeps the next step's plan short.
         found = checkpointed(_estimate(_moments(nearest, size, prior), least_deviations))
-        measured = rows.join(found, "group").withColumn("distance", _distance(size))
+        measured = rows.join(small(found), "group").withColumn("distance", _distance(size))
     best = found.groupBy("group").agg(F.min(F.struct("spread", "start")).alias("best"))
     return found.join(best, "group").where("start = best.start").drop("best")
 
@@ -174,13 +177,15 @@ def quality_rules(
     stats = text_statistics(docs, text_col, [F.col(id_col).alias("_id"), F.struct(*by).alias("_group")])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measures = {f"x{i}": F.expr(value) for i, (value, _) in enumerate(MEASURES.values())}
-    rows = checkpointed(stats.withColumn("base_failed", failed).withColumns(measures))
+    rows = checkpointed(stats.withColumns({"base_failed": failed, "_corpus": F.lit(0), **measures}))
     deviations = [deviation for _, deviation in MEASURES.values()]
 
-    judged = rows.where(~F.col("base_failed")).select(F.col("_group").alias("group"), *measures)
-    corpus = _least_determinant(judged.withColumn("group", F.lit(0)), deviations, share, steps, {}).first()
+    judged = rows.where(~F.col("base_failed"))
+    whole = judged.select(F.col("_corpus").alias("group"), *measures)
+    corpus = _least_determinant(whole, deviations, share, steps, {}).first()
     names = _moment_names(len(deviations))
     prior = {name: corpus[name] / corpus["n"] * prior_rows for name in names} if corpus else {}
+    judged = judged.select(F.col("_group").alias("group"), *measures)
     groups = _least_determinant(judged, deviations, share, steps, prior).withColumnRenamed("group", "_group")
     distance = F.when(~F.col("base_failed"), _distance(len(deviations)))
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import geo
+from quarry.operators import geo, spatial
 from quarry.sources.tables import read_typed
 
 
@@ -48,3 +48,13 @@ def geo_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.approx_distinct_buildings(read_typed(spark, data_dir, "buildings"))
+
+
+def nearest_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest other buildings of every building."""
+    return spatial.nearest(spatial.locations(read_typed(spark, data_dir, "buildings")), 3)
+
+
+def building_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Densely built areas: buildings with ten within 500 m, chained together, and those beside them."""
+    return spatial.dense_areas(spatial.locations(read_typed(spark, data_dir, "buildings")), 0.5, 10)

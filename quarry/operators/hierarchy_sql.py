@@ -301,3 +301,29 @@ SELECT file_name, id, row_number() OVER (PARTITION BY file_name ORDER BY ords) A
          || '. ' || name || ' ( ' || length || ' )' AS line
 FROM walk
 """
+
+TOC_REPEATED_PARTS_SQL = f"""
+WITH RECURSIVE chapter AS ({TOC_LOAD_SQL}),
+walk AS (
+  SELECT file_name, id, name, ord, [ord] AS ords FROM chapter WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.file_name, c.id, c.name, c.ord, list_append(w.ords, c.ord)
+  FROM walk w JOIN chapter c ON c.file_name = w.file_name AND c.parent_id = w.id
+),
+part AS (
+  SELECT t.file_name, t.id, t.ord, any_value(t.ords) AS ords, count(*) AS n_chapters,
+         list((len(w.ords) - len(t.ords), w.name) ORDER BY w.ords) AS lines
+  FROM walk t JOIN walk w ON w.file_name = t.file_name AND w.ords[1:len(t.ords)] = t.ords
+  GROUP BY t.file_name, t.id, t.ord
+),
+shared AS (
+  SELECT lines, count(DISTINCT file_name) AS n_files, min((file_name, ord, id)) AS first
+  FROM part WHERE n_chapters > 1 GROUP BY lines HAVING count(DISTINCT file_name) > 1
+),
+repeated AS (SELECT * FROM part JOIN shared USING (lines))
+SELECT r.file_name, r.id, r.n_chapters, r.n_files, r.first[1] AS first_file_name, r.first[3] AS first_id
+FROM repeated r
+WHERE NOT EXISTS (
+  SELECT 1 FROM repeated o WHERE o.file_name = r.file_name AND o.ords = r.ords[1:len(r.ords) - 1]
+)
+"""

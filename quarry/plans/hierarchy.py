@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import hierarchy as H
 from quarry.operators import toc
+from quarry.operators.repeated_parts import repeated_parts
+from quarry.session import checkpointed
 from quarry.sources.tables import read_typed
 
 # Chapters whose names start with this prefix are the targets of the open and close jobs.
@@ -129,3 +131,15 @@ def tree_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return toc.rejects(read_typed(spark, data_dir, "toc_lines"))
+
+
+def file_chapters(lines: DataFrame) -> DataFrame:
+    """Linked chapters of table-of-contents lines; ids and parents are structs (file_name, id), unique in all files."""
+    table = toc.chapter_table(toc.ingest(lines))
+    parent = F.when(F.col("parent_id").isNotNull(), F.struct("file_name", F.col("parent_id").alias("id")))
+    return table.withColumns({"id": F.struct("file_name", "id"), "parent_id": parent})
+
+
+def toc_repeated_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest parts that several books share, by titles and structure."""
+    return repeated_parts(checkpointed(file_chapters(read_typed(spark, data_dir, "toc_lines"))))

@@ -155,3 +155,27 @@ SELECT g.season, g.game_id, CAST(r.h AS BIGINT) AS home_goal_rows, CAST(r.a AS B
   (r.h = g.homeTeamGoals AND r.a = g.awayTeamGoals) AS consistent
 FROM g JOIN goal_rows r ON r.season = g.season AND r.game_id = g.game_id
 """
+
+SCORING_RUNS_SQL = f"""
+WITH game AS ({GAMES_SQL}),
+goal AS (
+  SELECT DISTINCT season, game_id, shotID, time, lower(team) AS venue FROM shots
+  WHERE event = 'GOAL' AND team IN ('HOME', 'AWAY')
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY season, game_id ORDER BY time, shotID) AS place,
+         row_number() OVER (PARTITION BY season, game_id, venue ORDER BY time, shotID) AS own_place
+  FROM goal
+),
+run AS (
+  SELECT season, game_id, venue, count(*) AS goals, min(time) AS first, max(time) AS last, min(place) AS place
+  FROM placed GROUP BY season, game_id, venue, place - own_place
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY season, game_id, venue ORDER BY goals DESC, place) AS no FROM run),
+side AS (
+  SELECT season, game_id, 'home' AS venue, homeTeamCode AS teamCode FROM game
+  UNION ALL SELECT season, game_id, 'away', awayTeamCode FROM game
+)
+SELECT s.season, s.game_id, s.venue, s.teamCode, coalesce(b.goals, 0) AS longest_run, b.first AS run_start, b.last AS run_end
+FROM side s LEFT JOIN best b ON b.season = s.season AND b.game_id = s.game_id AND b.venue = s.venue AND b.no = 1
+"""

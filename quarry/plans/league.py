@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import league
+from quarry.operators import league, ratings
 from quarry.sources.tables import read_typed
 
 
@@ -83,3 +83,13 @@ def approx_last_goal_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def team_shot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return league.team_shot_report(read_typed(spark, data_dir, "shots"))
+
+
+def team_strength_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's strength in each season, from all its results and whom it played."""
+    return ratings.team_strengths(_games(spark, data_dir))
+
+
+def scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of unanswered goals of each side in every game."""
+    return ratings.scoring_runs(read_typed(spark, data_dir, "shots"), _games(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import geo, hierarchy, league, sales, text, toc
+from quarry.operators import geo, goal_chance, hierarchy, league, sales, text, toc
 from quarry.session import scratch_path
 from quarry.sources.tables import read_typed
 
@@ -172,3 +172,13 @@ def toc_outline(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     outline = hierarchy.contents(nodes, per=["file_name"])
     _write(outline.select("file_name", "id.id", "position", "depth", "line"), f"{out}/outline")
     return spark.read.parquet(f"{out}/outline")
+
+
+def shot_goal_chance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Goal chance of every shot attempt, with the models' losses on unseen seasons and a calibration table beside it."""
+    out = _out(spark, out_dir, "goal_chance")
+    _write(goal_chance.goal_chances(read_typed(spark, data_dir, "shots")), f"{out}/chances")
+    chances = spark.read.parquet(f"{out}/chances")
+    _write(goal_chance.log_losses(chances), f"{out}/log_losses")
+    _write(goal_chance.calibration(chances).coalesce(1), f"{out}/calibration")
+    return chances

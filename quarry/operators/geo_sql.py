@@ -71,3 +71,18 @@ SELECT CAST(count(*) AS BIGINT) AS total,
                   / count(*), 2) AS DOUBLE) AS percent
 FROM cl HAVING count(*) > 0
 """
+
+BUILDING_REGISTER_SQL = """
+WITH place AS (
+  SELECT building_id, list_sort(list(DISTINCT (latitude_wgs84, longitude_wgs84))) AS places FROM buildings
+  WHERE isfinite(latitude_wgs84) AND isfinite(longitude_wgs84) GROUP BY building_id
+),
+address AS (
+  SELECT building_id, list((street, house_number, postal_code, municipality)
+      ORDER BY street NULLS FIRST, house_number NULLS FIRST, postal_code NULLS FIRST, municipality NULLS FIRST) AS addresses
+  FROM (SELECT DISTINCT building_id, street, house_number, postal_code, municipality FROM buildings) GROUP BY building_id
+)
+SELECT building_id, places[1][1] AS latitude_wgs84, places[1][2] AS longitude_wgs84,
+       coalesce(len(places), 0) AS n_locations, addresses
+FROM address LEFT JOIN place USING (building_id)
+"""

@@ -131,3 +131,15 @@ def sales_by_publisher_year(raw: DataFrame, lo: int = 2000, hi: int = 2009) -> D
             "n_rows",
         )
     )
+
+
+def market_report(raw: DataFrame, lo: int = 2000, hi: int = 2009) -> DataFrame:
+    """Regional sales by platform, genre and year, with subtotals for every subset of the three; NULL means all.
+
+    Rows are summed by all three first, so that subtotals add up groups instead of sales.
+    """
+    by = ["Platform", "Genre", "Year"]
+    rows = raw.withColumn("Year", year_number(F.col("Year"))).where(F.col("Year").between(lo, hi))
+    fine = rows.groupBy(*by).agg(F.count("*").alias("records"), *[F.sum(F.col(c).cast(MONEY)).alias(c) for c in SALES_COLUMNS])
+    sums = [F.sum(c).cast("double").alias(c.replace("Sales", "sales")) for c in SALES_COLUMNS]
+    return fine.cube(*by).agg(F.sum("records").alias("records"), *sums)

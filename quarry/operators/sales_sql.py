@@ -54,3 +54,15 @@ SELECT Publisher, Year, CAST(round(sum(eu), 2) AS DOUBLE) AS EU_sales,
        CAST(round(sum(gl), 2) AS DOUBLE) AS Global_sales, CAST(count(*) AS BIGINT) AS n_rows
 FROM counted GROUP BY Publisher, Year
 """
+
+SALES_MARKET_REPORT_SQL = """
+SELECT Platform, Genre, TRY_CAST(Year AS INTEGER) AS Year, count(*) AS records,
+       CAST(sum(CAST(NA_Sales AS DECIMAL(18,2))) AS DOUBLE) AS NA_sales,
+       CAST(sum(CAST(EU_Sales AS DECIMAL(18,2))) AS DOUBLE) AS EU_sales,
+       CAST(sum(CAST(JP_Sales AS DECIMAL(18,2))) AS DOUBLE) AS JP_sales,
+       CAST(sum(CAST(Other_Sales AS DECIMAL(18,2))) AS DOUBLE) AS Other_sales,
+       CAST(sum(CAST(Global_Sales AS DECIMAL(18,2))) AS DOUBLE) AS Global_sales
+FROM game_sales
+WHERE regexp_full_match(Year, '[0-9]+') AND TRY_CAST(Year AS INTEGER) BETWEEN 2000 AND 2009
+GROUP BY CUBE (Platform, Genre, TRY_CAST(Year AS INTEGER))
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import geo, goal_chance, hierarchy, league, sales, text, toc
+from quarry.operators import geo, goal_chance, hierarchy, league, register, sales, text, toc
 from quarry.session import scratch_path
 from quarry.sources.tables import read_typed
 
@@ -182,3 +182,20 @@ def shot_goal_chance(spark: SparkSession, data_dir: str, out_dir: str | None = N
     _write(goal_chance.log_losses(chances), f"{out}/log_losses")
     _write(goal_chance.calibration(chances).coalesce(1), f"{out}/calibration")
     return chances
+
+
+def sales_market_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Regional sales in 2000-2009 by platform, genre and year, with subtotals at every level."""
+    out = _out(spark, out_dir, "sales_market_report")
+    _write(sales.market_report(read_typed(spark, data_dir, "game_sales")), f"{out}/market")
+    return spark.read.parquet(f"{out}/market")
+
+
+def building_register_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the register of buildings, and beside it those without a location and those with several."""
+    out = _out(spark, out_dir, "building_register")
+    _write(register.building_register(read_typed(spark, data_dir, "buildings")), f"{out}/register")
+    buildings = spark.read.parquet(f"{out}/register")
+    _write(buildings.where("n_locations = 0"), f"{out}/without_location")
+    _write(buildings.where("n_locations > 1"), f"{out}/several_locations")
+    return buildings

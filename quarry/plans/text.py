@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import text
-from quarry.sources.tables import read_typed
+from quarry.operators import search, text
+from quarry.sources.tables import REQUESTS_SCHEMA, read_table, read_typed
 
 
 def _tokens(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -66,3 +66,14 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.article_keywords(read_typed(spark, data_dir, "article_lines"))
+
+
+def article_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten English articles that match each benchmark text best."""
+    index = search.postings(read_typed(spark, data_dir, "article_lines"))
+    return search.search(index, read_table(spark, data_dir, "benchmark", REQUESTS_SCHEMA), 10)
+
+
+def article_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of each language that occur together more often than by chance."""
+    return search.phrases(search.neighbours(read_typed(spark, data_dir, "article_lines")))

@@ -100,6 +100,9 @@ CHAPTERS_SCHEMA = StructType(
 
 CHAPTER_STATES_SCHEMA = StructType([StructField("id", StringType()), StructField("is_open", BooleanType())])
 
+#: Search requests, from the ``benchmark`` table.
+REQUESTS_SCHEMA = StructType([StructField("item_id", LongType()), StructField("text", StringType())])
+
 SCHEMAS = {
     "shots": SHOTS_SCHEMA,
     "game_sales": SALES_SCHEMA,

@@ -219,6 +219,18 @@ def test_names_that_an_address_spells_or_that_stand_on_the_next_line(spark):
     assert _terms_beside_addresses(spark, texts) == {0: ["Quillon", "Zorba", "Smythe"]}
 
 
+def test_names_are_found_and_rare_words_left_alone(spark):
+    # The names, the rare words and the addresses are made up for the test. Every one of them occurs once.
+    rng = random.Random(4)
+    fresh = lambda: "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(5))
+    names, rare = ([fresh() for _ in range(60)] for _ in range(2))
+    texts = [f"{_text(rng, 4)} {w} {n.title()} {fresh()[:3]}{i}@mail.example {_text(rng, 4)}" for i, (n, w) in enumerate(zip(names, rare))]
+    texts += [f"{_text(rng, 9).capitalize()}\n{fresh()} {_text(rng, 9)}" for _ in range(1500)]
+    found = {v.lower() for values in _terms_beside_addresses(spark, texts).values() for v in values}
+    assert len(found & set(names)) >= 55
+    assert len(found & set(rare)) <= 5
+
+
 def test_copies_do_not_hide_a_name(spark):
     # The name and the address are made up for the test.
     rng = random.Random(2)

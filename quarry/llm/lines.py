@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpointed
+from quarry.session import checkpointed, scratch_path
 
 _FILTER_BITS = 1 << 26
 #: Characters of scripts that put no spaces between words.
@@ -115,13 +115,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     each character is a word. Earlier means a smaller (id, line number), NULL ids first.
     ``first_*`` name the earliest line that is equal or one word edit away (``edits`` 0 or
     1), be it kept or not. Equal lines are found at any length; those of fewer than
-    ``min_words`` words are too short to count as repeated when a word differs. Blank lines are left
+    ``min_words`` words are too short to count as repeated when a word differs: it may be all that they say. Blank lines are left
     alone, so NULL and empty texts have no rows. Rows equal in id count as one document's places.
     """
     lines = _lines(docs, id_col, text_col)
-    filed = checkpointed(lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")))
-    # Made anew from the texts where they are needed: four keys a line would be most of what is stored.
-    halves = lines.where(F.col("n") >= min_words).select("line", F.explode(_half_keys()).alias("key"))
+    # Texts are cut twice: here, and where the words of likely copies are needed.
+    path = scratch_path(docs.sparkSession, "lines")
+    lines.select("at", "line", "n", _half_keys().alias("keys")).write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
+    filed = checkpointed(places.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")))
+    halves = places.where(F.col("n") >= min_words).select("line", F.explode("keys").alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     shared = checkpointed(shared.select("key"))
     near = checkpointed(_likely(halves, shared, "key").distinct().join(shared, "key", "left_semi").select("line").distinct())
@@ -156,7 +159,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     source = F.coalesce("near", "first")
     return (
-        _likely(lines.select("at", "line"), known, "line")
+        _likely(places.select("at", "line"), known, "line")
         .join(known, "line")
         .where(F.col("near").isNotNull() | (F.col("at") != F.col("first")))
         .select(

@@ -127,10 +127,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = places.where(F.col("n") >= min_words).select("line", F.explode("keys").alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     shared = checkpointed(shared.select("key"))
-    near = checkpointed(_likely(halves, shared, "key").distinct().join(shared, "key", "left_semi").select("line").distinct())
+    # Inner joins with unique keys: Spark would run semi joins before the filter, on all rows.
+    near = checkpointed(_likely(halves, shared, "key").distinct().join(shared, "key").select("line").distinct())
     asked = near.join(filed, "line").select("line", F.col("first").alias("at"))
     # One text for each different line: the row of its first place.
-    found = _likely(lines, near, "line").join(asked, ["line", "at"], "left_semi").dropDuplicates(["line"])
+    found = _likely(lines, near, "line").join(asked, ["line", "at"]).dropDuplicates(["line"])
     texts = checkpointed(found.select("line", "at", F.split("text", " ").alias("words")))
     entries = _variants(texts)
     pick = {"replaced": "replaced", "shortened": "full", "full": "shortened"}

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # The documented 15 columns of the shot log, in stored order.
@@ -100,6 +101,17 @@ CHAPTERS_SCHEMA = StructType(
 
 CHAPTER_STATES_SCHEMA = StructType([StructField("id", StringType()), StructField("is_open", BooleanType())])
 
+EVENTS_SCHEMA = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+        StructField("props", StringType()),
+    ]
+)
+
 #: Search requests, from the ``benchmark`` table.
 REQUESTS_SCHEMA = StructType([StructField("item_id", LongType()), StructField("text", StringType())])
 
@@ -111,6 +123,7 @@ SCHEMAS = {
     "toc_lines": TOC_LINES_SCHEMA,
     "chapters": CHAPTERS_SCHEMA,
     "chapter_states": CHAPTER_STATES_SCHEMA,
+    "events": EVENTS_SCHEMA,
 }
 
 

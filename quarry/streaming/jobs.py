@@ -1,4 +1,4 @@
-"""Streaming versions of the games, standings and word-count jobs.
+"""Streaming versions of the games, standings, word-count and session jobs.
 
 Each job runs a stateful streaming aggregation in ``update`` mode: the state
 store keeps one row per game (or per word) and every micro-batch emits only
@@ -13,11 +13,13 @@ contribution before adding its new one.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from quarry.operators import league, text
+from quarry.operators import league, sessions, text
 from quarry.session import scratch_path
 from quarry.sources.tables import SCHEMAS, stream_table
 from quarry.streaming.versions import (
@@ -62,6 +64,17 @@ WORD_COUNTS_SCHEMA = StructType(
     ]
 )
 
+SESSIONS_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("session_start", TimestampNTZType()),
+        StructField("session_end", TimestampNTZType()),
+        StructField("events", LongType()),
+    ]
+)
+#: As stored: ``day`` is the date of ``session_start``.
+DATED_SESSIONS_SCHEMA = StructType([*SESSIONS_SCHEMA.fields, StructField("day", DateType())])
+
 GAME_KEY = ["season", "game_id"]
 STANDINGS_KEY = ["season", "teamCode"]
 WORD_KEY = ["language", "word"]
@@ -209,3 +222,60 @@ def word_counts_stream(
     if not available_now:
         return q
     return read_latest(spark, table, WORD_COUNTS_SCHEMA)
+
+
+def _day_spans(table: DataFrame) -> list[tuple]:
+    """(day, first start, last end) of the sessions of each day: one row per calendar day."""
+    spans = table.groupBy("day").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    return [tuple(r) for r in spans.collect()]
+
+
+def merge_sessions(arrived: DataFrame, table: str, batch_id: int) -> None:
+    """Write version ``batch_id`` of a sessions table: the days that ``arrived`` pieces of sessions change.
+
+    These are the days the pieces start on, and those with a session that a piece may
+    extend or join to another. Each is written with a row without events, so that a day whose sessions have all
+    been joined to earlier ones replaces its older version too.
+    """
+    spark = arrived.sparkSession
+    pause = timedelta(minutes=sessions.PAUSE_MINUTES)
+    dated = arrived.withColumn("day", F.to_date("session_start"))
+    new = _day_spans(dated)
+    stored = read_partitioned(spark, table, DATED_SESSIONS_SCHEMA, "day", before=batch_id).where("events > 0")
+    days = {day for day, _, _ in new} | {
+        day for day, first, last in _day_spans(stored) if any(first <= b + pause and last >= a - pause for _, a, b in new)
+    }
+    prev = read_partitioned(spark, table, DATED_SESSIONS_SCHEMA, "day", sorted(days), before=batch_id).where("events > 0")
+    merged = sessions.join_pieces(prev.select(*SESSIONS_SCHEMA.names).unionByName(arrived.select(*SESSIONS_SCHEMA.names)))
+    written = spark.createDataFrame([(None, None, None, 0, day) for day in sorted(days)], DATED_SESSIONS_SCHEMA)
+    merged.withColumn("day", F.to_date("session_start")).unionByName(written).write.mode("overwrite").partitionBy(
+        "day"
+    ).parquet(version_path(table, batch_id))
+
+
+def user_sessions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Keep ``<out_dir>/sessions`` equal to the sessions of all events so far, however late they come.
+
+    Events have no latest arrival, so there is no watermark: the state store remembers every
+    different event to count copies once, and a late one still extends or joins sessions. A batch rewrites
+    only the days it changes.
+    """
+    base, checkpoint = _paths(spark, out_dir, "user_sessions_stream")
+    table = f"{base}/sessions"
+    events = stream_table(spark, data_dir, "events", max_files_per_trigger=max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = _stage(sessions.session_pieces(batch), f"{base}/arrived", batch_id, SESSIONS_SCHEMA)
+        merge_sessions(arrived, table, batch_id)
+
+    q = _run(events.where("user_id is not null and ts is not null").dropDuplicates(), checkpoint, merge, available_now)
+    if not available_now:
+        return q
+    found = read_partitioned(spark, table, DATED_SESSIONS_SCHEMA, "day")
+    return found.where("events > 0").select(*SESSIONS_SCHEMA.names)

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["game_sales", "shots", "article_lines", "buildings", "toc_lines", "chapters", "chapter_states", "benchmark"]
+TABLES = ["game_sales", "shots", "article_lines", "buildings", "toc_lines", "chapters", "chapter_states", "benchmark", "events"]
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,60 +43,76 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For nodes 0..size-1, the smallest node that they are connected with."""
-    root = np.arange(size)
+def _connect(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root``, which names the smallest node that each is connected with, after the links between ``left`` and ``right``."""
     while True:
-        before = root.copy()
-        low = np.minimum(root[left], root[right])
-        np.minimum.at(root, left, low)
-        np.minimum.at(root, right, low)
-        root = root[root]
-        if (root == before).all():
+        a, b = root[left], root[right]
+        apart = a != b
+        if not apart.any():
             return root
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+class _Shard:
+    """One shard's graph, ready to be searched for links."""
+
+    def __init__(self, row: pd.Series, least: float):
+        self.graph, self.least = SmallWorldGraph.from_bytes(row["graph"]), least
+        self.keys, self.copies = np.asarray(row["keys"]), np.asarray(row["copies"])
+        self.nodes = _units(np.asarray(row["vectors"]).reshape(len(self.keys), -1))
+
+    def links(self, keys: np.ndarray, vectors: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query, node) places of the links found, a batch at a time, none of a vector with itself.
+
+        Single precision is off by far less than the rounding allowed here, so only pairs this close to the bound are measured again.
+        """
+        for query, node, sims in self.graph.within(vectors, self.least - _ROUNDING, beam):
+            good = keys[query] != self.keys[node]
+            unsure = np.flatnonzero(good & (sims < self.least + _ROUNDING))
+            for at in range(0, len(unsure), 65536):
+                some = unsure[at : at + 65536]
+                good[some] = np.einsum("ij,ij->i", vectors[query[some]], self.nodes[node[some]]) >= self.least
+            yield query[good], node[good]
+
+    def audited_beam(self, keys: np.ndarray, vectors: np.ndarray, recall: float, beam: int) -> int:
+        """The first width, doubled from ``beam`` on, that finds a share of ``recall`` of the links of a sample of vectors.
+
+        The sample's links come from comparing it with the whole shard. A vector's match with itself doesn't count, since any search finds it.
+        """
+        sample = np.argsort(keys)[:_AUDITED]
+        keys, vectors = keys[sample], vectors[sample]
+        wanted = ((vectors @ self.nodes.T >= self.least) & (keys[:, None] != self.keys)).sum()
+        while beam < len(self.keys) and sum(len(q) for q, _ in self.links(keys, vectors, beam)) < recall * wanted:
+            beam *= 2
+        return beam
 
 
 def _search(least: float, recall: float, width: int):
-    """Search one shard's graph for a block of vectors, with wider beams until an exhaustive sample agrees."""
+    """Search one shard's graph for a block of vectors. Links are counted and merged batch by batch, never stored."""
 
     def run(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        out = {"key": [], "links": [], "root": []}
-        if len(queries) and len(shard):
-            index = shard.iloc[0]
-            graph = SmallWorldGraph.from_bytes(index["graph"])
-            keys, copies = np.asarray(index["keys"]), np.asarray(index["copies"])
-            nodes = _units(np.asarray(index["vectors"]).reshape(len(keys), -1))
-            mine, vectors = queries["key"].to_numpy(np.int64), _units(_matrix(queries["vector"]))
-            sample = np.argsort(mine)[:_AUDITED]
-            wanted = vectors[sample] @ nodes.T >= least
-            beam = width
-            while True:
-                query, node = graph.within(vectors, least - _ROUNDING, beam)
-                exact = np.concatenate(
-                    [
-                        np.einsum("ij,ij->i", vectors[query[a : a + 65536]], nodes[node[a : a + 65536]])
-                        for a in range(0, len(query), 65536)
-                    ]
-                    or [np.zeros(0)]
-                )
-                query, node = query[exact >= least], node[exact >= least]
-                place = np.full(len(mine), -1)
-                place[sample] = np.arange(len(sample))
-                audited = place[query] >= 0
-                if wanted[place[query[audited]], node[audited]].sum() >= recall * wanted.sum() or beam >= len(keys):
-                    break
-                beam *= 2
-            other = mine[query] != keys[node]
-            query, node = query[other], node[other]
-            names, at = np.unique(np.concatenate([mine, keys]), return_inverse=True)
-            root = _roots(at[query], at[len(mine) + node], len(names))
-            used = np.unique(at[len(mine) + node])
-            out["key"] = np.concatenate([mine, names[used]])
-            out["links"] = np.concatenate(
-                [np.bincount(query, copies[node], len(mine)).astype(np.int64), np.zeros(len(used), np.int64)]
-            )
-            out["root"] = np.concatenate([names[root[at[: len(mine)]]], names[root[used]]])
-        return pd.DataFrame(out, dtype="int64")
+        if not len(queries) or not len(shard):
+            return pd.DataFrame({"key": [], "links": [], "root": []}, dtype="int64")
+        index = _Shard(shard.iloc[0], least)
+        mine, vectors = queries["key"].to_numpy(np.int64), _units(_matrix(queries["vector"]))
+        names, at = np.unique(np.concatenate([mine, index.keys]), return_inverse=True)
+        own, other = at[: len(mine)], at[len(mine) :]
+        root, links, used = np.arange(len(names)), np.zeros(len(mine), np.int64), np.zeros(len(names), bool)
+        for query, node in index.links(mine, vectors, index.audited_beam(mine, vectors, recall, width)):
+            links += np.bincount(query, index.copies[node], len(mine)).astype(np.int64)
+            root = _connect(root, own[query], other[node])
+            used[other[node]] = True
+        found = np.flatnonzero(used)
+        return pd.DataFrame(
+            {
+                "key": np.concatenate([mine, names[found]]),
+                "links": np.concatenate([links, np.zeros(len(found), np.int64)]),
+                "root": np.concatenate([names[root[own]], names[root[found]]]),
+            }
+        )
 
     return run
 
@@ -117,7 +135,8 @@ def near_duplicate_vectors(
     is the smallest id reachable by links, and ``kept`` tells if it is the vector's own.
 
     Vectors without a label, and those that are NULL, empty, zero or hold NULL or
-    non-finite parts, link with nothing. Links may be missed within what ``recall`` allows; none is wrong.
+    non-finite parts, link with nothing. Rows that share an id stay separate rows, and an
+    empty table gives an empty result. Links may be missed within what ``recall`` allows; none is wrong.
     """
     numbers = F.col(vector_col).cast("array<double>")
     sound = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -123,35 +124,44 @@ class SmallWorldGraph:
         sims = np.take_along_axis(sims, by, 1)
         return np.where(sims > -9, np.take_along_axis(ids, by, 1), -1), sims
 
-    def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, node) places of all pairs found with a similarity of ``least`` or more.
+    def within(self, queries: np.ndarray, least: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(query, node, similarity) of the pairs found with a similarity of ``least`` or more, a batch of queries at a time.
 
-        A beam search finds the way to each query's surroundings. From there on every neighbour
-        that is near enough is followed, so a large group of near copies is found whole with any beam.
+        A beam search finds each query's surroundings. Where it comes back with near nodes only, there may
+        be more: from there on the neighbours of all near nodes are followed, so a large group of near
+        copies is found whole with any beam. A beam as wide as the graph compares everything.
         """
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for at in range(0, len(queries) if len(self.vectors) else 0, _BATCH):
             part = np.ascontiguousarray(queries[at : at + _BATCH], np.float32)
+            if width >= len(self.vectors):
+                sims = part @ self.vectors.T
+                query, node = np.nonzero(sims >= least)
+                yield query + at, node, sims[query, node]
+                continue
             start = np.full((len(part), 1), self.entry)
             for level in reversed(range(1, len(self.layers))):
                 got = self._beam(part, start, level, 4)[0]
                 start = np.where(got >= 0, got, got[:, :1])
-            ids, sims = self._beam(part, start, 0, max(4, min(width, len(self.vectors))))
-            query, col = np.nonzero((sims >= least) & (ids >= 0))
-            node = ids[query, col]
-            seen = np.zeros((len(part), len(self.vectors)), bool)
-            seen[query, node] = True
-            while len(query):
-                out.append((query + at, node))
-                near = self.layers[0][node]
-                q, n = np.repeat(query, near.shape[1]), near.ravel()
-                new = (n >= 0) & ~seen[q, n]
-                pairs = np.unique(q[new].astype(np.int64) * len(self.vectors) + n[new])
-                q, n = np.divmod(pairs, len(self.vectors))
-                seen[q, n] = True
-                close = np.einsum("ij,ij->i", self.vectors[n], part[q]) >= least
-                query, node = q[close], n[close]
-        return np.concatenate([q for q, _ in out]), np.concatenate([n for _, n in out])
+            ids, sims = self._beam(part, start, 0, max(4, width))
+            near = (sims >= least) & (ids >= 0)
+            full = near.all(axis=1)
+            query, col = np.nonzero(near & ~full[:, None])
+            yield query + at, ids[query, col], sims[query, col]
+            for query, node, found in self._follow(part[full], np.unique(ids[full]), least):
+                yield np.flatnonzero(full)[query] + at, node, found
+
+    def _follow(self, queries: np.ndarray, nodes: np.ndarray, least: float):
+        """Compare all ``queries`` with ``nodes``, then with the neighbours of those near to any query, and so on."""
+        seen = np.zeros(len(self.vectors), bool)
+        while len(nodes):
+            seen[nodes] = True
+            sims = queries @ self.vectors[nodes].T
+            near = sims >= least
+            query, col = np.nonzero(near)
+            yield query, nodes[col], sims[query, col]
+            nodes = np.unique(self.layers[0][nodes[near.any(axis=0)]])
+            nodes = nodes[nodes >= 0]
+            nodes = nodes[~seen[nodes]]
 
     def to_bytes(self) -> bytes:
         file = io.BytesIO()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from quarry.llm import embeddings, lines, simhash
+from quarry.llm.graph_index import SmallWorldGraph
 from quarry.operators.components import connected_components
 
 
@@ -154,3 +157,40 @@ def test_near_duplicate_vectors_with_one_and_many_shards(spark):
         found = embeddings.near_duplicate_vectors(table, shard_rows=shard_rows).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
         assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+    assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def _one_shard(units):
+    rows = pd.DataFrame({"key": np.arange(len(units)), "vector": list(units), "copies": 1, "space": 0, "shard": 0})
+    return rows, embeddings._build(rows)
+
+
+def test_a_search_that_finds_only_the_vector_itself_is_widened(monkeypatch):
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(150, 16))
+    rows, index = _one_shard(np.concatenate([base, base + rng.normal(size=base.shape) * 0.02]))
+    widths = []
+    search = SmallWorldGraph.within
+
+    def blind(graph, queries, least, width):
+        widths.append(width)
+        for query, node, sims in search(graph, queries, least, width):
+            itself = (sims > 1 - 1e-6) | (width >= len(graph.vectors))
+            yield query[itself], node[itself], sims[itself]
+
+    monkeypatch.setattr(SmallWorldGraph, "within", blind)
+    found = embeddings._search(0.93, 0.99, 64)(rows, index)
+    assert widths == [64, 128, 256, 512]
+    assert found["links"][:300].tolist() == [1] * 300
+
+
+def test_a_large_group_of_near_copies_is_linked_without_storing_pairs():
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=16) + rng.normal(size=(6000, 16)) * 0.01
+    rows, index = _one_shard(np.concatenate([group, rng.normal(size=(500, 16))]))
+    tracemalloc.start()
+    found = embeddings._search(0.93, 0.99, 64)(rows, index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["links"][:6000] >= 5999).all() and (found["root"][:6000] == 0).all()
+    assert peak < 500e6  # 36 million pairs would take more

@@ -202,4 +202,5 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """The documents that contain no benchmark item, with all their columns. Each is judged by its text, whatever its id."""
     texts = docs.select(F.xxhash64(text_col).alias("_leaky"), text_col)
     leaky = find_leaks(texts, benchmark, **options | {"id_col": "_leaky", "text_col": text_col}).select("_leaky").distinct()
-    return docs.join(leaky, F.xxhash64(docs[text_col]) == F.col("_leaky"), "left_anti")
+    packed = docs.select(F.struct("*").alias("_doc"))
+    return packed.join(leaky, F.xxhash64(F.col("_doc")[text_col]) == F.col("_leaky"), "left_anti").select("_doc.*")

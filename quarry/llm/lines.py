@@ -176,12 +176,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the ``lines`` (id, line) listed; texts that lose none stay as they are."""
     gone = lines.groupBy(F.col(id_col).alias("_id")).agg(F.array_sort(F.collect_set("line")).alias("_gone"))
-    rows = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    all_ = F.split(text_col, "\n")
+    packed = docs.select(F.struct("*").alias("_doc"))
+    rows = packed.join(gone, F.col("_doc")[id_col].eqNullSafe(F.col("_id")), "left")
+    all_ = F.split(F.col("_doc")[text_col], "\n")
     cuts = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size(all_)))
     runs = F.transform(
         F.sequence(F.lit(1), F.size(cuts) - 1),
         lambda k: F.slice(all_, F.element_at(cuts, k) + 2, F.element_at(cuts, k + 1) - F.element_at(cuts, k) - 1),
     )
-    left = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.flatten(runs), "\n"))
-    return rows.withColumn(text_col, left).select(*docs.columns)
+    left = F.when(F.col("_gone").isNull(), F.col("_doc")[text_col]).otherwise(F.array_join(F.flatten(runs), "\n"))
+    return rows.select(*[left.alias(c) if c == text_col else F.col("_doc")[c].alias(c) for c in docs.columns])

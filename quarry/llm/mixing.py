@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from quarry.session import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 _ROWS_PER_RUN = 4096
 _SHARDS_AT_ONCE = 65536
+_COPIES_AT_ONCE = 65536
 
 
 def permuted(x: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -101,19 +103,26 @@ def _shard_counts(seed: int, shards: int):
     return deal
 
 
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """One row for each of the ``copies`` of a row, numbered by ``copy``. No array of numbers holds more than a fixed count."""
+    last, step = F.col("copies") - 1, F.lit(_COPIES_AT_ONCE).cast("long")
+    some = rows.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, step)))
+    return some.withColumn("copy", F.explode(F.sequence("_from", F.least(F.col("_from") + step - 1, last)))).drop("_from")
+
+
 class Mix:
     """One mix of a document table; all its results follow from the rows and the parameters.
 
     Words are runs of anything but ASCII white space. Within a source,
     documents lie end to end in a hashed order and are cut into blocks of
-    ``block_words`` words. A source's target decides how many block slots it
-    has in the output; a multinomial draw deals them over output shards of
-    about ``shard_blocks`` blocks, and slot i takes the block that a
-    pseudorandom permutation of the source's block numbers assigns to i, a
-    new one for each pass. So no word is taken more than ``most`` times, rounded up.
+    ``block_words`` words; the words left over are a shorter block. A source's target, rounded to words, decides how many
+    block slots it has in the output; a multinomial draw deals them over output shards of
+    about ``shard_blocks`` blocks. Slot i takes the block that a pseudorandom permutation of the source's
+    block numbers assigns to i, a new one for each pass; the shorter block ends every pass, and the last slot takes only
+    the words still wanted. So a source gives its target to the word, and no word is taken more than ``most`` times, rounded up.
 
     NULL texts have no words and are never taken. A NULL source is a source.
-    Rows alike in id, source and text share one draw.
+    Repeated rows are laid out and drawn one by one. An empty table gives an empty mix.
     """
 
     def __init__(
@@ -132,71 +141,88 @@ class Mix:
         self.docs, self.text_col = docs, text_col
         self._block = block_words
         id_, source, text = (F.col(c) for c in (id_col, source_col, text_col))
-        self._row = F.xxhash64(id_, source, text, id_.isNull(), source.isNull())
+        # Spark can't hash maps and variants.
+        hashable = [F.col(f"`{f.name}`") for f in docs.schema if not re.search("map<|variant", f.dataType.simpleString())]
+        self._row = F.xxhash64(*hashable, *[c.isNull() for c in hashable])
+        rows = docs.select(
+            id_.alias("_id"),
+            source.alias("source"),
+            F.xxhash64(source, source.isNull()).alias("_source"),
+            self._row.alias("_row"),
+            F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        )
         self.rows = checkpointed(
-            docs.select(
-                id_.alias("_id"),
-                source.alias("source"),
-                F.xxhash64(source, source.isNull()).alias("_source"),
-                self._row.alias("_row"),
-                F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            )
+            rows.groupBy("_source", "_row", "source", "_id", "size").agg(F.count("*").alias("copies"))
         )
-        once = self.rows.groupBy("_source", "_row").agg(F.min("size").alias("size"), F.count("*").alias("copies"))
-        names = self.rows.groupBy("_source").agg(F.min("source").alias("source"))
-        sizes = once.groupBy("_source").agg(
-            F.sum(F.col("size") * F.col("copies")).alias("source_size"), F.sum("size").alias("laid")
+        sizes = self.rows.groupBy("_source").agg(
+            F.min("source").alias("source"), F.sum(F.col("size") * F.col("copies")).alias("source_size")
         )
-        blocks = F.ceil(F.col("laid") / block_words)
-        wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+        size, wanted = F.col("source_size"), F.round("target").cast("long")
+        passes = F.when(size > 0, F.floor(wanted / size)).otherwise(0)
         self.sources = checkpointed(
-            source_targets(sizes.join(names, "_source"), weights, share, most)
-            .withColumn("blocks", blocks)
-            .withColumn("slots", F.round(blocks * wanted).cast("long"))
+            source_targets(sizes, weights, share, most)
+            .withColumn("wanted", wanted)
+            .withColumn("blocks", F.ceil(size / block_words))
+            .withColumn("slots", passes * F.col("blocks") + F.ceil((F.col("wanted") - passes * size) / block_words))
         )
         count, slots = self.rows.count(), self.sources.agg(F.sum("slots")).first()[0] or 0
         run_bits = 63 - math.ceil(math.log2(max(1, count / _ROWS_PER_RUN)))
         laid = running_total(
-            once.where("size > 0").withColumn("_at", F.shiftrightunsigned("_row", 1)),
+            self.rows.where("size > 0")
+            .select("_source", "_row", "size", "copies", (F.col("size") * F.col("copies")).alias("words"))
+            .withColumn("_at", F.shiftrightunsigned("_row", 1)),
             ["_source"],
             ["_at", "_row"],
-            ["size"],
+            ["words"],
             ["end"],
             block_bits=run_bits,
         )
-        self._laid = laid.select("_source", "_row", "size", (F.col("end") - F.col("size")).alias("start"))
+        start = F.col("end") - F.col("words") + F.col("copy") * F.col("size")
+        self._laid = _each_copy(laid).select("_source", "_row", "copy", "size", start.alias("start"))
         dealt = self.sources.where("slots > 0").select("_source", "slots").mapInPandas(
             _shard_counts(seed, max(1, math.ceil(slots / shard_blocks))), "_source long, shard long, first long, n long"
         )
         slot = dealt.select(
             "_source", "shard", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
-        ).join(self.sources.select("_source", "blocks"), "_source")
-        turn = F.floor(F.col("slot") / F.col("blocks"))
+        ).join(self.sources.select("_source", "source_size", "wanted", "blocks"), "_source")
+        turn, place = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
+        full = F.floor(F.col("source_size") / block_words)
+        some = F.greatest(full, F.lit(1))
         key = F.xxhash64("_source", turn, F.lit(seed))
+        drawn = _permuted_column(place % some, some, F.shiftrightunsigned(key, 1))
         self._slots = slot.select(
             "_source",
             "shard",
             "slot",
             turn.alias("turn"),
-            _permuted_column(F.col("slot") % F.col("blocks"), F.col("blocks"), F.shiftrightunsigned(key, 1)).alias("block"),
+            F.when(place < full, drawn).otherwise(full).alias("block"),
+            (F.col("wanted") - turn * F.col("source_size") - place * block_words).alias("most"),
         )
 
     def pieces(self) -> DataFrame:
-        """The mix itself: (shard, slot, turn, _source, block, _row, first_word, words), a row per block and document in it."""
+        """The mix itself: a row per block and document in it.
+
+        Columns: shard, slot, turn, _source, block, _row and copy of the document, first_word, words.
+        """
         size, start = F.col("size"), F.col("start")
         last = F.floor((start + size - 1) / self._block)
         cut = self._laid.withColumn("block", F.explode(F.sequence(F.floor(start / self._block), last)))
         begin = F.greatest(F.lit(0), F.col("block") * self._block - start)
         end = F.least(size, (F.col("block") + 1) * self._block - start)
-        blocks = cut.select("_source", "block", "_row", begin.alias("first_word"), (end - begin).alias("words"))
+        offset = start + begin - F.col("block") * self._block
+        blocks = cut.select(
+            "_source", "block", "_row", "copy", begin.alias("first_word"), (end - begin).alias("words"), offset.alias("offset")
+        )
         # Both sides grow with the corpus; their sizes can't be told beforehand, so neither may be broadcast.
-        return self._slots.hint("merge").join(blocks, ["_source", "block"])
+        both = self._slots.hint("merge").join(blocks, ["_source", "block"]).where("offset < most")
+        return both.withColumn("words", F.least("words", F.col("most") - F.col("offset"))).drop("offset", "most")
 
     def taken(self) -> DataFrame:
         """One row per document: (_id, size, source_size, target, taken), the words that the mix takes of it."""
-        drawn = self.pieces().groupBy("_source", "_row").agg(F.sum("words").alias("taken"))
+        drawn = self.pieces().groupBy("_source", "_row", "copy").agg(F.sum("words").alias("taken"))
         return (
-            self.rows.join(drawn, ["_source", "_row"], "left")
+            _each_copy(self.rows)
+            .join(drawn, ["_source", "_row", "copy"], "left")
             .join(self.sources.select("_source", "source_size", "target"), "_source")
             .select("_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
         )
@@ -207,13 +233,16 @@ class Mix:
         Words keep the white space that follows them. A document taken whole keeps its text as it is.
         """
         parts = F.sort_array(F.collect_list(F.struct("first_word", "words")))
-        drawn = self.pieces().groupBy("_row", F.col("turn").alias("_turn")).agg(parts.alias("_parts"), F.sum("words").alias("_taken"))
-        words = F.regexp_extract_all(self.text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-        rows = self.docs.withColumn("_row", self._row).join(drawn, "_row")
+        drawn = self.pieces().groupBy("_row", "copy", "turn").agg(parts.alias("_parts"), F.sum("words").alias("_taken"))
+        own = F.col("_doc")[self.text_col]
+        words = F.regexp_extract_all(own, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+        # Rows alike in all columns stand for each other.
+        once = self.docs.select(F.struct("*").alias("_doc"), self._row.alias("_row")).dropDuplicates(["_row"])
         some = F.aggregate(
             F.transform("_parts", lambda p: F.array_join(F.slice("_words", p.first_word + 1, p.words), "")),
             F.lit(""),
             lambda a, b: F.concat(a, b),
         )
-        text = F.when(F.size("_words") == F.col("_taken"), F.col(self.text_col)).otherwise(some)
-        return rows.withColumn("_words", words).withColumn(self.text_col, text).select(*self.docs.columns)
+        text = F.when(F.size("_words") == F.col("_taken"), own).otherwise(some)
+        rows = once.join(drawn, "_row").withColumn("_words", words)
+        return rows.select(*[text.alias(c) if c == self.text_col else F.col("_doc")[c].alias(c) for c in self.docs.columns])

@@ -54,8 +54,8 @@ def with_shard(
     slots = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("_slot", "_owner"))
     table = slots.select("_slot", F.element_at(names, F.col("_owner").cast("int") + 1).alias(shard_col))
     key = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col))).otherwise(F.xxhash64(F.col(text_col)))
-    placed = rows.withColumn("_slot", F.pmod(key, F.lit(size)).cast("int"))
-    return placed.join(F.broadcast(table), "_slot").drop("_slot")
+    placed = rows.select(F.struct("*").alias("_doc"), F.pmod(key, F.lit(size)).cast("int").alias("_slot"))
+    return placed.join(F.broadcast(table), "_slot").select("_doc.*", shard_col)
 
 
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000, shard_col: str = "shard") -> None:

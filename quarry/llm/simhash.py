@@ -134,6 +134,7 @@ def keep_one_of_each(
         .select(F.col(id_col).alias("_kept"), F.col("fingerprint").alias("_print"))
         .distinct()
     )
-    rows = docs.withColumn("_own", fingerprint(F.col(text_col), shingle_words))
-    same = F.col(id_col).eqNullSafe(F.col("_kept")) & (F.col("_own") == F.col("_print"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_own"]).drop("_own")
+    own = fingerprint(F.col(text_col), shingle_words)
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), own.alias("_own"))
+    same = F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_own") == F.col("_print"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_own"]).select("_doc.*")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import decontamination, licenses, mixing, privacy, quality, sharding, toxicity
+from quarry.llm import decontamination, licenses, lines, mixing, privacy, quality, sharding, simhash, toxicity
 
 WORDS = "lora mena tipo salu denk orva piru nalt gero visu hamo relt".split()
 
@@ -67,6 +67,7 @@ def test_mix_meets_targets(spark):
     assert targets[None] == 6_000 and targets["b"] == 18_000 and targets["c"] < 24_000
     for source, own in by.items():
         assert sum(r.taken for r in own) == pytest.approx(targets[source], rel=0.01)
+        assert abs(sum(r.taken for r in own) - targets[source]) <= 1
     texts = mix.texts()
     assert texts.columns == docs.columns
     words = {r.doc_id: r.n for r in texts.groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
@@ -75,6 +76,61 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, taken))
 
 
+def _slow_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
+    """Targets by their rule: share by weight, cut what is over, share that again until none is above."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % 3] for i, s in enumerate(names)}
+    full, total = set(), share * sum(sizes.values())
+    while True:
+        rest = total - sum(most * sizes[s] for s in full)
+        open_ = sum(w for s, w in weight.items() if s not in full)
+        target = {s: most * sizes[s] if s in full else rest * w / open_ for s, w in weight.items()}
+        over = {s for s in names if target[s] > most * sizes[s] + 1e-9}
+        if not over:
+            return target
+        full |= over
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_small_sources_and_repeated_rows_meet_their_targets(spark, seed):
+    rows = [(1, "w " * 700, "a")] * 300 + [(2 + i, "w " * 900, "a") for i in range(20)]
+    rows += [(100, "w " * 120, "b"), (101, "w " * 200, "c"), (102, "w", "d"), (103, "w " * 90_000, "e"), (104, "w " * 333, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    mix = mixing.Mix(docs, seed=seed)
+    taken = mix.taken().collect()
+    assert len(taken) == len(rows) and all(0 <= r.taken <= 2 * r.size for r in taken)
+    source_of = {r[0]: r[2] for r in rows}
+    for source, target in _slow_targets(sizes).items():
+        own = [r for r in taken if source_of[r._id] == source]
+        assert own[0].target == pytest.approx(target)
+        assert abs(sum(r.taken for r in own) - target) <= 1
+    words = mix.texts().agg(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0]
+    assert words == sum(r.taken for r in taken)
+    assert mixing.Mix(docs.limit(0)).taken().count() == 0
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ["_slot", "_own", "_row", "_leaky", "_id", "_doc", "_gone", "copy", "turn", "_words", "_kept", "first_word"]
+    docs = spark.createDataFrame([(i, "one two three four five " + "x" * i, "s") for i in range(4)], "doc_id long, text string, source string")
+    for name in names:
+        docs = docs.withColumn(name, F.lit(name))
+    item = spark.createDataFrame([(1, "six seven eight nine ten")], "item_id long, text string")
+    gone = spark.createDataFrame([(0, 0)], "doc_id long, line int")
+    for out in (
+        sharding.with_shard(docs, ["a", "b"]).drop("shard"),
+        simhash.keep_one_of_each(docs),
+        decontamination.without_leaks(docs, item),
+        lines.without_lines(docs, gone),
+        mixing.Mix(docs).texts(),
+    ):
+        found = out.collect()
+        assert out.columns == docs.columns and found
+        assert all(row[name] == name for row in found for name in names)
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
 def test_permutation_is_one_to_one(n):
     assert sorted(mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 99))) == list(range(n))

@@ -121,10 +121,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     # Texts are cut twice: here, and where the words of likely copies are needed.
     path = scratch_path(docs.sparkSession, "lines")
-    lines.select("at", "line", "n", _half_keys().alias("keys")).write.parquet(path)
+    keys = F.when(F.col("n") >= min_words, _half_keys())
+    lines.select("at", "line", "n", keys.alias("keys")).write.parquet(path)
     places = docs.sparkSession.read.parquet(path)
     filed = checkpointed(places.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n")))
-    halves = places.where(F.col("n") >= min_words).select("line", F.explode("keys").alias("key"))
+    halves = places.select("line", F.explode("keys").alias("key"))
     shared = halves.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
     shared = checkpointed(shared.select("key"))
     # Inner joins with unique keys: Spark would run semi joins before the filter, on all rows.

@@ -82,11 +82,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def _shard_counts(seed: int, shards: int):
-    """For each source, a multinomial draw that deals its slots over the output shards."""
+    """For each source, a multinomial draw that deals its slots over the output shards. Other columns are kept."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, slots in zip(batch["_source"], batch["slots"]):
+            for key, slots, *facts in batch.itertuples(index=False, name=None):
                 rng = np.random.default_rng([seed, int(key) & (2**63 - 1)])
                 left, first = int(slots), 0
                 for at in range(0, shards, _SHARDS_AT_ONCE):
@@ -98,6 +98,7 @@ def _shard_counts(seed: int, shards: int):
                     left, first = left - part, first + part
                     yield pd.DataFrame(
                         {"_source": key, "shard": at + used, "first": starts[used], "n": counts[used]}
+                        | dict(zip(batch.columns[2:], facts))
                     ).astype("int64")
 
     return deal
@@ -179,12 +180,16 @@ class Mix:
         )
         start = F.col("end") - F.col("words") + F.col("copy") * F.col("size")
         self._laid = _each_copy(laid).select("_source", "_row", "copy", "size", start.alias("start"))
-        dealt = self.sources.where("slots > 0").select("_source", "slots").mapInPandas(
-            _shard_counts(seed, max(1, math.ceil(slots / shard_blocks))), "_source long, shard long, first long, n long"
+        facts = ["source_size", "wanted", "blocks"]
+        dealt = self.sources.where("slots > 0").select("_source", "slots", *facts).mapInPandas(
+            _shard_counts(seed, max(1, math.ceil(slots / shard_blocks))),
+            ", ".join(f"{c} long" for c in ["_source", "shard", "first", "n", *facts]),
+        )
+        # The slots grow with the corpus, though they come from few rows: they are made in all tasks, and never broadcast.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slot = dealt.repartition(tasks, "_source", "shard").select(
+            "_source", "shard", *facts, F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
         )
-        slot = dealt.select(
-            "_source", "shard", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
-        ).join(self.sources.select("_source", "source_size", "wanted", "blocks"), "_source")
         turn, place = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
         full = F.floor(F.col("source_size") / block_words)
         some = F.greatest(full, F.lit(1))

@@ -76,6 +76,15 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, taken))
 
 
+def test_slots_of_a_mix_are_made_in_many_tasks_and_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, "word " * 5000, "s") for i in range(20)], "doc_id long, text string, source string")
+    mix = mixing.Mix(docs, shard_blocks=50)
+    slots = mix._slots
+    assert "Join" not in slots._jdf.queryExecution().optimizedPlan().toString()
+    per_task = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1173 and max(per_task) < 600  # 782 blocks for all words, 391 for half of them
+
+
 def _slow_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     """Targets by their rule: share by weight, cut what is over, share that again until none is above."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -74,27 +74,23 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, text, blank)
 
 
-def _contexts(found: DataFrame, reach: int) -> DataFrame:
-    """(_row, value, close, begin, line): each line up to ``reach`` lines from a value, and where it begins in the text.
+def _holders(found: DataFrame) -> DataFrame:
+    """(_row, copies, text, spans, values): each different text with personal data, which is blanked in ``text``.
 
-    ``close`` has the three words before the value.
-    Personal data in the lines is blanked. Rows with equal texts have one set of contexts.
+    ``values`` are structs (value, close): the data in lower case, and the three words before it.
     """
-    some = found.where(F.size("spans") > 0).dropDuplicates(["_row"])
-    spans = some.select("_row", _blanked(F.col("text"), F.col("spans")).alias("text"), F.explode("spans").alias("s"))
-    start = F.col("s.start").cast("int")
-    before = F.substring_index(F.substring("text", F.lit(1), start), "\n", -1 - reach)
-    after = F.substring_index(F.substring("text", start + 1, F.length("text")), "\n", 1 + reach)
-    near = spans.select(
-        "_row",
-        F.lower("s.value").alias("value"),
-        (start - F.length(before)).alias("first"),
-        F.split(F.concat(before, after), "\n").alias("lines"),
-        F.slice(F.reverse(F.regexp_extract_all(F.lower(F.substring(before, -80, 80)), F.lit(_TERM), F.lit(0))), 1, 3).alias("close"),
+    some = found.where(F.size("spans") > 0).groupBy("_row").agg(
+        F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")
     )
-    placed = near.select("_row", "value", "close", "first", "lines", F.posexplode("lines").alias("i", "line"))
-    ahead = F.aggregate(F.slice("lines", F.lit(1), F.col("i")), F.lit(0), lambda n, line: n + F.length(line) + 1)
-    return placed.select("_row", "value", "close", (F.col("first") + ahead).alias("begin"), "line").distinct()
+
+    def value(span: Column) -> Column:
+        start = span["start"].cast("int")
+        before = F.substring("text", F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
+        words = F.regexp_extract_all(F.lower(before), F.lit(_TERM), F.lit(0))
+        return F.struct(F.lower(span["value"]).alias("value"), F.slice(F.reverse(words), 1, 3).alias("close"))
+
+    with_values = some.withColumn("values", F.array_distinct(F.transform("spans", value)))
+    return with_values.withColumn("text", _blanked(F.col("text"), F.col("spans")))
 
 
 def _terms(line: str) -> Column:
@@ -119,23 +115,23 @@ def _capital_shares(counts: DataFrame, column: str) -> dict[bool, float]:
 
 
 def revealing_terms(
-    docs: DataFrame, contexts: DataFrame, copies: DataFrame, total: int, text_col: str, least: float, doubt: float
+    docs: DataFrame, holders: DataFrame, total: int, text_col: str, least: float, doubt: float
 ) -> DataFrame:
     """Pairs (value, term) where the term tells nearly as much as the protected value itself.
 
-    A term's disclosure is its pointwise mutual information with the nearness of
-    the value, as a share of the value's own information; it must reach ``least``. All counts are of
-    lines among the ``total`` lines of ``docs``, so a context counts once for each of the ``copies`` (_row, copies)
-    of its text.
+    Every word of a text that has the value may be such a term, however far away it stands. A term's
+    disclosure is its pointwise mutual information with the texts of the value, as a share of the value's own
+    information; it must reach ``least``. All counts are of lines among the ``total`` lines of ``docs``, so a line counts
+    once for each of the ``copies`` of its text in ``holders``.
 
     One meeting of a rare word and a rare value may be chance. So a term is taken to occur ``doubt`` times more, away from
     the value, but less if its form is typical of its place: ``doubt`` is divided by how much more frequent words with (or
-    without) a capital are just before any value, or else elsewhere near one, than in the whole corpus. That finds a name that is met once, and
+    without) a capital are just before any value, or else elsewhere in its text, than in the whole corpus. That finds a name that is met once, and
     leaves other rare words alone until they have met the value again and again. A term of four letters or more that the value itself
     spells needs no such evidence.
     """
-    weighed = contexts.join(copies, "_row")
-    met = weighed.select("value", "copies", "close", _terms("line"))
+    lines_held = holders.select("copies", "values", F.explode(F.split("text", "\n")).alias("line"))
+    met = lines_held.select("copies", "values", _terms("line")).select("term", "capital", "copies", F.inline("values"))
     is_close = F.max(F.array_contains("close", F.col("term")))
     together = checkpointed(
         met.groupBy("value", "term", "capital").agg(F.sum("copies").alias("both"), is_close.alias("is_close"))
@@ -153,7 +149,8 @@ def revealing_terms(
     spelled = F.col("value").contains(F.col("term")) & (F.length("term") >= 4)
     unseen = F.when(spelled, F.least(unseen, F.lit(0.5))).otherwise(unseen)
 
-    values = weighed.groupBy("value").agg(F.sum("copies").alias("n_value"))
+    texts = holders.select("_row", F.col("copies") * F.size(F.split("text", "\n")), F.explode("values.value")).toDF("_row", "n", "value")
+    values = texts.distinct().groupBy("value").agg(F.sum("n").alias("n_value"))
     own = F.log(F.lit(float(total)) / F.col("n_value"))
     shared = own - F.log((F.col("n_term") + unseen) / F.col("both"))
     return (
@@ -171,12 +168,11 @@ def find_personal_data(
     text_col: str = "text",
     least: float = 0.9,
     doubt: float = 6.0,
-    reach: int = 1,
 ) -> DataFrame:
     """One row per row of ``docs``: (id, base, terms), two lists of spans (kind, start, end, value).
 
     ``base`` has the personal data itself (see ``personal_data``), ``terms`` the
-    words up to ``reach`` lines away that reveal it by the corpus's own statistics (see
+    words anywhere in the text that reveal it by the corpus's own statistics (see
     ``revealing_terms``). NULL and empty texts have none. Rows with equal texts get equal spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -187,24 +183,15 @@ def find_personal_data(
         .withColumn("text", F.when(F.size("spans") > 0, F.col("text"))),
         "personal-data",
     )
-    contexts = _written(_contexts(found, reach), "contexts")
-    copies = found.where(F.size("spans") > 0).groupBy("_row").agg(F.count("*").alias("copies"))
+    holders = _written(_holders(found), "holders")
     total = found.agg(F.sum("lines")).first()[0] or 0
-    pairs = revealing_terms(docs, contexts, copies, total, text_col, least, doubt)
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), F.col("term"), F.lit(r"(?![\p{L}\p{N}])"))
-    # One list for each value, so that a line is shuffled once and not for each of its words.
+    pairs = revealing_terms(docs, holders, total, text_col, least, doubt)
+    # One list for each value, so that a text's values are shuffled once and not for each term.
     listed = pairs.groupBy("value").agg(F.collect_set("term").alias("terms"))
-    here = (
-        contexts.select("_row", "value", "begin", "line")
-        .join(listed, "value")
-        .select("_row", "begin", "line", F.explode("terms").alias("term"))
-        .where(F.lower("line").contains(F.col("term")))
-    )
-    placed = here.select("_row", "begin", "line", "term").distinct().select(
-        "_row", "begin", F.explode(_matches("term", F.col("line"), pattern)).alias("s")
-    )
-    moved = F.struct("s.kind", (F.col("s.start") + F.col("begin")).alias("start"), (F.col("s.end") + F.col("begin")).alias("end"), "s.value")
-    terms = placed.select("_row", moved.alias("s")).groupBy("_row").agg(F.sort_array(F.collect_set("s")).alias("terms"))
+    owned = holders.select("_row", F.explode("values.value").alias("value")).distinct().join(listed, "value")
+    asked = owned.groupBy("_row").agg(F.array_join(F.array_distinct(F.flatten(F.collect_list("terms"))), "|").alias("any"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("any"), F.lit(r")(?![\p{L}\p{N}])"))
+    terms = holders.join(asked, "_row").select("_row", _matches("term", F.col("text"), pattern).alias("terms"))
     return found.join(terms, "_row", "left").select(
         F.col("_id").alias(id_col), F.col("spans").alias("base"), F.coalesce("terms", F.array().cast(_SPAN)).alias("terms")
     )

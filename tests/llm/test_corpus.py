@@ -284,6 +284,15 @@ def test_names_that_an_address_spells_or_that_stand_on_the_next_line(spark):
     assert _terms_beside_addresses(spark, texts) == {0: ["Quillon", "Zorba", "Smythe"]}
 
 
+def test_names_far_from_an_address_are_found_everywhere_in_its_texts(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(2)
+    far = "\n".join(_text(rng, 5) for _ in range(4))
+    texts = [f"Zorblax {_text(rng, 3)}\n{far}\nwrite to z@mail.example\n{far}\n{_text(rng, 3)} zorblax" for _ in range(30)]
+    texts += ["write to us at once " + _text(rng, 9) for _ in range(4000)]
+    assert _terms_beside_addresses(spark, texts) == {i: ["Zorblax", "zorblax"] for i in range(30)}
+
+
 def test_names_are_found_and_rare_words_left_alone(spark):
     # The names, the rare words and the addresses are made up for the test. Every one of them occurs once.
     rng = random.Random(4)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from quarry.operators import hierarchy, hierarchy_sql
-from quarry.operators.ancestry import common_ancestors
+from quarry.operators.ancestry import common_ancestors, jump_table
 from quarry.operators.repeated_parts import repeated_parts
 from quarry.plans import hierarchy as plans
 from quarry.plans.hierarchy import file_chapters
@@ -68,3 +68,12 @@ def test_greatest_repeated_parts(spark):
 
 def test_whole_table_matches_reference_sql(spark, sf001):
     assert rows_of(plans.toc_repeated_parts(spark, sf001)) == duck_rows(sf001, hierarchy_sql.TOC_REPEATED_PARTS_SQL)
+
+
+def test_jumps_leave_out_nodes_that_are_less_deep(spark):
+    # One chain of nine nodes beside 50 roots.
+    chain = [(f"c{i}", f"c{i - 1}" if i else None) for i in range(9)]
+    linked = spark.createDataFrame(chain + [(f"r{i}", None) for i in range(50)], "id string, parent_id string")
+    depths = spark.createDataFrame([(f"c{i}", i) for i in range(9)] + [(f"r{i}", 0) for i in range(50)], "id string, depth int")
+    jumps = [sorted(map(tuple, jump.collect())) for jump in jump_table(linked, depths)]
+    assert jumps == [[(f"c{i}", f"c{i - step}") for i in range(step, 9)] for step in (1, 2, 4, 8)]

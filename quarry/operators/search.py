@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,18 +28,25 @@ def postings(articles: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame
     return counts.join(lengths, "article_id").join(spread, "word").select("word", "article_id", (rarity * often).alias("weight"))
 
 
-def search(index: DataFrame, requests: DataFrame, k: int = 10, parts: int = 16) -> DataFrame:
+def search(index: DataFrame, requests: DataFrame, k: int = 10, scores_per_task: int = 500_000, few_words: int = 200_000) -> DataFrame:
     """The ``k`` articles that match each request best: (item_id, rank, article_id, score).
 
     ``requests`` has ``item_id`` and ``text``; a word counts once, also if several rows share an id. Scores are rounded to six
     decimals and ties go to the smaller article. Articles that share no word with a request are not listed.
 
-    Every word's postings are dealt to ``parts`` tasks by article, so that a common word isn't read by one.
+    The postings of the requests' words are dealt out by article, into so many parts that a task adds up about
+    ``scores_per_task`` scores of whole articles at most, however many articles there are. Up to ``few_words`` words of requests
+    are sent to all tasks.
     """
     asked = tokens(requests.select("item_id", "text", F.lit("en").alias("folder")), keep=("item_id",)).select("item_id", "word")
-    everywhere = asked.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    dealt = index.withColumn("part", F.pmod(F.xxhash64("article_id"), F.lit(parts)).cast("int"))
-    scores = dealt.join(everywhere, ["word", "part"]).groupBy("item_id", "article_id").agg(F.round(F.sum("weight"), 6).alias("score"))
+    asked = checkpointed(asked.distinct())
+    few = asked.count() <= few_words
+    useful = checkpointed(index.join(asked.select("word").distinct(), "word", "left_semi"))
+    n_items = asked.select("item_id").distinct().count()
+    n_articles = useful.agg(F.approx_count_distinct("article_id")).first()[0]
+    parts = max(1, math.ceil(n_items * n_articles / scores_per_task))
+    dealt = useful.repartition(parts, "article_id").join(F.broadcast(asked) if few else asked, "word")
+    scores = dealt.groupBy("item_id", "article_id").agg(F.round(F.sum("weight"), 6).alias("score"))
     best = Window.partitionBy("item_id").orderBy(F.desc("score"), "article_id")
     ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("item_id", "rank", "article_id", "score")

@@ -41,6 +41,16 @@ def test_search_scores(spark, articles):
     assert search.search(search.postings(articles.limit(0)), requests).count() == 0
 
 
+def test_a_task_adds_up_few_scores_of_whole_articles(spark, articles):
+    requests = spark.createDataFrame([(1, "the mill"), (2, "river"), (3, "old new")], "item_id long, text string")
+    index = search.postings(articles)
+    found = [rows_of(search.search(index, requests, scores_per_task=n, few_words=w)) for n, w in ((500_000, 9), (1, 9), (1, 0))]
+    assert found[0] and found[0] == found[1] == found[2]
+    plan = search.search(index, requests, scores_per_task=1)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(article_id" in plan and "hashpartitioning(item_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(item_id" in line and "article_id" in line]
+
+
 def test_pairs_skip_dropped_pieces_and_stay_in_their_line(articles):
     got = {(r.language, r.word, r.next_word): r["count"] for r in search.neighbours(articles).collect()}
     assert got["English", "mill", "the"] == 1  # across the dropped "--"

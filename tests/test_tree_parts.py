@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.operators import hierarchy, hierarchy_sql
 from quarry.operators.ancestry import common_ancestors, jump_table
 from quarry.operators.repeated_parts import repeated_parts
@@ -77,3 +79,33 @@ def test_jumps_leave_out_nodes_that_are_less_deep(spark):
     depths = spark.createDataFrame([(f"c{i}", i) for i in range(9)] + [(f"r{i}", 0) for i in range(50)], "id string, depth int")
     jumps = [sorted(map(tuple, jump.collect())) for jump in jump_table(linked, depths)]
     assert jumps == [[(f"c{i}", f"c{i - step}") for i in range(step, 9)] for step in (1, 2, 4, 8)]
+
+
+def test_childless_nodes_skip_the_pointer_rounds(spark):
+    rng = random.Random(3)
+    parents = {"r0": None, "alone": None, "x": "y", "y": "x", "under": "x", "deeper": "under"}
+    parents |= {f"c{i}": f"c{i - 1}" if i else "r0" for i in range(30)}  # one long chain
+    for i in range(200):
+        parents[f"n{i}"] = rng.choice(list(parents))
+    up = {n: [] for n in parents}
+    for node in parents:
+        at = node
+        while at is not None and at not in up[node]:
+            up[node].append(at)
+            at = parents[at]
+        if at is not None:
+            up[node] = None
+    rooted = {n: chain for n, chain in up.items() if chain}
+    linked = spark.createDataFrame(list(parents.items()), "id string, parent_id string")
+    above = {"path": (F.array("id"), lambda upper, own: F.concat(upper, own))}
+    below = {"n": (F.lit(1).cast("long"), F.sum), "last": (F.struct("id"), F.max)}
+    under = {n: [m for m, chain in rooted.items() if n in chain] for n in rooted}
+    wanted = {n: (chain[::-1], len(under[n]), max(under[n])) for n, chain in rooted.items()}
+    found = hierarchy.gather(linked, above, below, few_nodes=0).collect()
+    assert len(found) == len(wanted) and {r.id: (r.path, r.n, r["last"].id) for r in found} == wanted
+    assert {r.id: r.n for r in hierarchy.gather(linked, below=below, few_nodes=0).collect()} == {n: w[1] for n, w in wanted.items()}
+    assert {r.id for r in hierarchy.gather(linked, few_nodes=0).collect()} == set(wanted)
+    looped = hierarchy._looped(linked, few_nodes=0).collect()
+    assert sorted(r.id for r in looped) == sorted(set(parents) - set(wanted))
+    start = linked.withColumnRenamed("parent_id", "next")
+    assert hierarchy._stripped(start, {}, {}, 0)[0].count() < len(parents) / 3

@@ -22,6 +22,8 @@ from quarry.session import checkpointed
 #: Half of the globe's circumference: nothing is further away.
 FURTHEST_KM = math.pi * EARTH_RADIUS_KM
 SPACE = ["_x", "_y", "_z"]
+#: Far above the rounding error of a squared distance in space, in square km.
+_ROUNDING = 1e-12
 NEAR = f"{LAT} double, {LON} double, near array<struct<distance_km:double,neighbour_id:string>>"
 
 
@@ -43,10 +45,17 @@ def _cell(edge: float, shift: tuple[float, ...] = (0.0, 0.0, 0.0)) -> Column:
     return F.struct(*[F.floor((F.col(c) + s) / edge).alias(c) for c, s in zip(SPACE, shift)])
 
 
+def _straight(a: list[str], b: list[str]) -> Column:
+    """Square of the straight line between two points in space."""
+    x, y, z = [(F.col(p) - F.col(q)) * (F.col(p) - F.col(q)) for p, q in zip(a, b)]
+    return x + y + z
+
+
 def _within(queries: DataFrame, targets: DataFrame, radius: float, few_queries: bool = False) -> DataFrame:
     """Pairs of a query and a target at most ``radius`` km apart, with ``distance_km``; target columns get a ``t_``.
 
     Both sides have coordinates in space. ``few_queries`` sends the queries to all tasks.
+    The straight line between two places is quick to measure and rules out most pairs.
     """
     r = radius * (1 + 1e-9)
     corners = [(a, b, c) for a in (-r, r) for b in (-r, r) for c in (-r, r)]
@@ -54,7 +63,8 @@ def _within(queries: DataFrame, targets: DataFrame, radius: float, few_queries:
     placed = targets.select(*[F.col(c).alias(f"t_{c}") for c in targets.columns], _cell(2 * r).alias("_cell"))
     distance = haversine_km(F.col(LAT), F.col(LON), F.col(f"t_{LAT}"), F.col(f"t_{LON}"))
     pairs = placed.join(F.broadcast(touched) if few_queries else touched, "_cell")
-    return pairs.drop("_cell").withColumn("distance_km", distance).where(F.col("distance_km") <= radius)
+    near = pairs.drop("_cell").where(_straight(SPACE, [f"t_{c}" for c in SPACE]) <= r * r + _ROUNDING)
+    return near.withColumn("distance_km", distance).where(F.col("distance_km") <= radius)
 
 
 def _first_radius(places: DataFrame, wanted: int) -> float:
@@ -104,6 +114,30 @@ def nearest(points: DataFrame, n: int = 3, growth: float = 3.0, few_places: int
     )
 
 
+def _gap(a: str, b: str) -> Column:
+    """Square of the shortest line between two boxes, whose lowest and highest coordinates start with ``a`` and ``b``."""
+    gaps = [F.greatest(F.col(f"{a}min{c}") - F.col(f"{b}max{c}"), F.col(f"{b}min{c}") - F.col(f"{a}max{c}"), F.lit(0.0)) for c in SPACE]
+    return sum((gap * gap for gap in gaps), F.lit(0.0))
+
+
+def _neighbours_apart(cells: DataFrame, reach_km: float) -> DataFrame:
+    """Pairs (a, b) of cells in different areas whose boxes are within reach of each other.
+
+    ``cells`` has a node, its area, the place of the node and the box of the cell's cores. Cells are first dealt to
+    blocks of space; inside an area, blocks hold nothing else and are left out before any cells are compared.
+    """
+    # Cells are at most reach_km across, so boxes within reach have nodes within three times that.
+    r = 3 * reach_km * (1 + 1e-9)
+    corners = [(a, b, c) for a in (-r, r) for b in (-r, r) for c in (-r, r)]
+    touched = cells.withColumn("_block", F.explode(F.array_distinct(F.array(*[_cell(2 * r, c) for c in corners]))))
+    mixed = touched.groupBy("_block").agg(F.min("area").alias("low"), F.max("area").alias("high")).where("low != high")
+    touched = checkpointed(touched.join(mixed.select("_block"), "_block"))
+    home = touched.where(F.col("_block") == _cell(2 * r))
+    other = home.select("_block", *[F.col(c).alias(f"t_{c}") for c in cells.columns])
+    pairs = touched.join(other, "_block").where((F.col("area") < F.col("t_area")) & (_gap("", "t_") <= (reach_km * (1 + 1e-9)) ** 2))
+    return pairs.select(F.col("node").alias("a"), F.col("t_node").alias("b"))
+
+
 def _between_cells(cores: DataFrame, reach_km: float) -> DataFrame:
     """Links (a, b) that join the cells of ``cores`` (node, coordinates) where two cores are close.
 
@@ -112,22 +146,19 @@ def _between_cells(cores: DataFrame, reach_km: float) -> DataFrame:
     reach of the other cell's bounding box.
     """
     nodes = cores.where("building_id = node")
-    # Cells are at most reach_km across, so close cores have nodes within three times that.
-    pairs = checkpointed(
-        _within(nodes, nodes.select("node", LAT, LON, *SPACE), 3 * reach_km)
+    joined = checkpointed(
+        _within(nodes, nodes.select("node", LAT, LON, *SPACE), reach_km)
         .where("node < t_node")
-        .select(F.col("node").alias("a"), F.col("t_node").alias("b"), "distance_km")
+        .select(F.col("node").alias("a"), F.col("t_node").alias("b"))
     )
-    joined = pairs.where(F.col("distance_km") <= reach_km).select("a", "b")
     areas = connected_components(joined, "a", "b")
-    apart = pairs.where(F.col("distance_km") > reach_km)
-    for side in ("a", "b"):
-        area = areas.select(F.col("node").alias(side), F.col("component").alias(f"area_{side}"))
-        apart = apart.join(area, side, "left").withColumn(f"area_{side}", F.coalesce(f"area_{side}", side))
     box = cores.groupBy("node").agg(*[f(c).alias(f"{f.__name__}{c}") for c in SPACE for f in (F.min, F.max)])
+    cells = nodes.select("node", *SPACE).join(box, "node").join(areas, "node", "left")
+    cells = cells.withColumn("area", F.coalesce("component", "node")).drop("component")
+    apart = checkpointed(_neighbours_apart(checkpointed(cells), reach_km))
     sides = []
     for own, other in (("a", "b"), ("b", "a")):
-        open_pairs = apart.where("area_a != area_b").select("a", "b").join(box.withColumnRenamed("node", other), other)
+        open_pairs = apart.join(box.withColumnRenamed("node", other), other)
         gaps = [F.greatest(F.col(f"min{c}") - F.col(c), F.col(c) - F.col(f"max{c}"), F.lit(0.0)) for c in SPACE]
         in_reach = sum((gap * gap for gap in gaps), F.lit(0.0)) <= (reach_km * (1 + 1e-9)) ** 2
         members = cores.withColumnRenamed("node", own).join(open_pairs, own).where(in_reach)

@@ -97,3 +97,14 @@ def test_whole_table(spark, sf001):
     check_nearest(plans.nearest_buildings(spark, sf001), ids, places)
     got = {r.building_id: (r.area_id, r.is_core) for r in plans.building_areas(spark, sf001).collect()}
     assert got == brute_areas(ids, places, 0.5, 10)
+
+
+def test_only_neighbours_in_different_areas_are_compared(spark):
+    # Two rows of cells, each one area, 0.3 km apart at one end and drifting away from each other.
+    steps = [(f"{side}{i:02d}", side, 0.3 * i, y * (0.3 + 0.1 * i)) for side, y in (("a", 0), ("b", 1)) for i in range(30)]
+    rows = [(node, area, x, y, 0.0, *(v for c in (x, y, 0.0) for v in (c, c))) for node, area, x, y in steps]
+    box = [f"{end}{c}" for c in spatial.SPACE for end in ("min", "max")]
+    cells = spark.createDataFrame(rows, ["node", "area", *spatial.SPACE, *box])
+    near = [(a[0], b[0]) for a in steps for b in steps if a[1] < b[1] and math.dist(a[2:], b[2:]) <= 0.5]
+    assert sorted(map(tuple, spatial._neighbours_apart(cells, 0.5).collect())) == sorted(near)
+    assert spatial._neighbours_apart(cells.where("area = 'a'"), 0.5).count() == 0

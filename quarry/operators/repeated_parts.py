@@ -10,18 +10,27 @@ from quarry.session import checkpointed
 
 #: Primes below 2**31 and a base for each. Products of two remainders fit 64 bits.
 FIELDS = [(2147483647, 48271), (2147483629, 69621), (2147483587, 1103515245)]
-_BITS = 40
+#: Exponents are read as four digits of ten bits.
+_DIGITS, _DIGIT_BITS = 4, 10
 
 
 def _power(base: int, exponent: Column, prime: int) -> Column:
-    """``base ** exponent % prime``, by repeated squaring; exponents reach 2**40."""
-    squares = F.array(*[F.struct(F.lit(1 << k).alias("bit"), F.lit(pow(base, 1 << k, prime)).alias("factor")) for k in range(_BITS)])
+    """``base ** exponent % prime``, by a table of powers for each digit of the exponent; exponents reach 2**40."""
+    done = None
+    for shift in range(0, _DIGITS * _DIGIT_BITS, _DIGIT_BITS):
+        powers = ",".join(str(pow(base, digit << shift, prime)) for digit in range(1 << _DIGIT_BITS))
+        digit = F.shiftright(exponent, shift).bitwiseAND(F.lit((1 << _DIGIT_BITS) - 1)).cast("int")
+        factor = F.get(F.split(F.lit(powers), ",").cast("array<bigint>"), digit)
+        done = factor if done is None else done * factor % prime
+    return done
 
-    def multiply(done: Column, square: Column) -> Column:
-        set_bit = exponent.bitwiseAND(square["bit"]) > 0
-        return F.when(set_bit, done * square["factor"] % prime).otherwise(done)
 
-    return F.aggregate(squares, F.lit(1).cast("long"), multiply)
+def numbered(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with numbers for ids, in the same order, and the ids as ``key``: numbers are quick to join and sort."""
+    placed = checkpointed(nodes.orderBy("id").withColumn("_no", F.monotonically_increasing_id()))
+    parents = placed.select(F.col("id").alias("_parent"), F.col("_no").alias("_parent_no"))
+    linked = placed.join(parents, F.col("parent_id") == F.col("_parent"), "left").drop("parent_id", "_parent")
+    return checkpointed(linked.withColumnsRenamed({"id": "key", "_no": "id", "_parent_no": "parent_id"}))
 
 
 def fingerprints(nodes: DataFrame, file_col: str) -> DataFrame:
@@ -58,10 +67,11 @@ def repeated_parts(nodes: DataFrame) -> DataFrame:
     first_file_name, first_id) for each such part: ``n_files`` have an equal one, the first of them at
     ``first_id`` in ``first_file_name``. Parts inside a greater repeated part are not listed, but count for others.
     """
-    tops = nodes.select("id", "parent_id", "ord")
+    nodes = numbered(nodes)
+    tops = nodes.select("id", "key", "parent_id", "ord")
     found = checkpointed(fingerprints(nodes, "file_name").where("n_chapters > 1").join(tops, "id"))
     # One row for each file first, so that a part that is everywhere is counted in all tasks.
-    in_file = found.groupBy("part", F.col("id.file_name").alias("file_name")).agg(F.min(F.struct("ord", "id.id")).alias("first"))
+    in_file = found.groupBy("part", F.col("key.file_name").alias("file_name")).agg(F.min(F.struct("ord", "key.id")).alias("first"))
     shared = (
         in_file.groupBy("part")
         .agg(F.count("*").alias("n_files"), F.min(F.struct("file_name", "first.ord", "first.id")).alias("first"))
@@ -71,8 +81,8 @@ def repeated_parts(nodes: DataFrame) -> DataFrame:
     # What stands below a repeated chapter is repeated too, so looking at the parent is enough.
     inner = repeated.select(F.col("id").alias("parent_id"))
     return repeated.join(inner, "parent_id", "left_anti").select(
-        "id.file_name",
-        "id.id",
+        "key.file_name",
+        "key.id",
         "n_chapters",
         "n_files",
         F.col("first.file_name").alias("first_file_name"),

@@ -135,11 +135,11 @@ def tree_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_chapters(lines: DataFrame) -> DataFrame:
     """Linked chapters of table-of-contents lines; ids and parents are structs (file_name, id), unique in all files."""
-    table = toc.chapter_table(toc.ingest(lines))
+    table = toc.chapter_table(checkpointed(toc.ingest(lines)))  # used twice: lines are parsed once
     parent = F.when(F.col("parent_id").isNotNull(), F.struct("file_name", F.col("parent_id").alias("id")))
     return table.withColumns({"id": F.struct("file_name", "id"), "parent_id": parent})
 
 
 def toc_repeated_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest parts that several books share, by titles and structure."""
-    return repeated_parts(checkpointed(file_chapters(read_typed(spark, data_dir, "toc_lines"))))
+    return repeated_parts(file_chapters(read_typed(spark, data_dir, "toc_lines")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import hierarchy, hierarchy_sql
 from quarry.operators.ancestry import common_ancestors, jump_table
-from quarry.operators.repeated_parts import repeated_parts
+from quarry.operators.repeated_parts import FIELDS, _power, numbered, repeated_parts
 from quarry.plans import hierarchy as plans
 from quarry.plans.hierarchy import file_chapters
 from quarry.sources.tables import CHAPTERS_SCHEMA, TOC_LINES_SCHEMA
@@ -109,3 +109,21 @@ def test_childless_nodes_skip_the_pointer_rounds(spark):
     assert sorted(r.id for r in looped) == sorted(set(parents) - set(wanted))
     start = linked.withColumnRenamed("parent_id", "next")
     assert hierarchy._stripped(start, {}, {}, 0)[0].count() < len(parents) / 3
+
+
+def test_numbers_keep_the_order_and_parents_of_ids(spark):
+    ids = [(f"book{i % 7}", f"c{i}") for i in range(300)]
+    rows = [(key, ids[i - 7] if i >= 7 else None, i) for i, key in enumerate(ids)]
+    key = "struct<file_name:string,id:string>"
+    found = numbered(spark.createDataFrame(rows, f"id {key}, parent_id {key}, ord long")).orderBy("id").collect()
+    assert [tuple(r.key) for r in found] == sorted(ids)
+    keys = {r.id: tuple(r.key) for r in found}
+    assert {tuple(r.key): keys.get(r.parent_id) for r in found} == {k: parent for k, parent, _ in rows}
+
+
+def test_powers_of_large_exponents(spark):
+    exponents = [0, 1, 1023, 1024, 123_456_789, 2**40 - 1]
+    rows = spark.createDataFrame([(e,) for e in exponents], "e long")
+    for prime, base in FIELDS:
+        found = rows.select("e", _power(base, F.col("e"), prime).alias("p")).collect()
+        assert {r.e: r.p for r in found} == {e: pow(base, e, prime) for e in exponents}
